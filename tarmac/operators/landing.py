@@ -75,7 +75,7 @@ def repeated_file_audit(lines: DataFrame) -> DataFrame:
     keyed = lines.select("file_name", "line_no", "landed_at", "value")
     per_file = (keyed.groupBy("file_name")
                 .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"),
-                     F.sum(F.xxhash64("line_no", "value")).alias("h1"),
+                     F.sum(F.xxhash64("line_no", "value").cast("decimal(20,0)")).alias("h1"),
                      F.sum(F.hash("value", "line_no").cast("bigint")).alias("h2")))
     group = ["lines", "h1", "h2"]
     ordered = per_file.withColumn(

@@ -32,11 +32,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_result(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Save a result as headerless CSV in key order; fails if ``path`` exists."""
+def write_result(df: DataFrame, path: str, order_by: list[str] | None = None,
+                 mode: str = "errorifexists") -> None:
+    """Save a result as headerless CSV in key order; by default fails if ``path`` exists.
+
+    ``mode="overwrite"`` is for results that are republished in place (refresh, streaming).
+    """
     keys = order_by if order_by is not None else [c for c in df.columns if c != "delay"]
     out = df.orderBy(*keys) if keys else df
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_result(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -1,0 +1,67 @@
+"""A keyed table of partial delay aggregates that is merged into, never rebuilt.
+
+The table lives in a folder: each merge writes a complete new version
+(``<store>/data/v=<n>``) and then commits it by appending the merged tokens (file names or
+micro-batch ids) to ``<store>/log``.  A version without log rows is an unfinished merge and
+is ignored (and overwritten by the next merge).  Because every token is recorded with its
+version, replaying a file or a micro-batch that was already merged is a no-op.
+
+This is the keyed MERGE a table format would provide, kept to the two operations the delay
+jobs need; the stored rows are aggregates, so a version is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tarmac.operators.reports import merge_partials
+
+
+def _log(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("token string, version long").json(f"{store}/log")
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, store: str) -> int:
+    """Number of the last committed version (0 for an empty store)."""
+    log = _log(spark, store)
+    if log is None:
+        return 0
+    v = log.agg(F.max("version")).first()[0]
+    return int(v) if v is not None else 0
+
+
+def merged_tokens(spark: SparkSession, store: str) -> DataFrame:
+    """Tokens already merged into the store."""
+    log = _log(spark, store)
+    if log is None:
+        return spark.createDataFrame([], "token string")
+    return log.select("token")
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The committed partial aggregates, or None for an empty store."""
+    v = latest_version(spark, store)
+    if v == 0:
+        return None
+    return spark.read.parquet(f"{store}/data/v={v}")
+
+
+def merge_into_store(spark: SparkSession, store: str, partials: DataFrame, tokens: DataFrame) -> int:
+    """Merge ``partials`` into the store and record ``tokens`` (column ``token``) as merged.
+
+    Callers pass only partials of tokens not merged yet (see :func:`merged_tokens`).
+    Returns the new version number, or the current one when there are no new tokens.
+    """
+    current = latest_version(spark, store)
+    if tokens.limit(1).count() == 0:
+        return current
+    base = read_store(spark, store)
+    merged = merge_partials(base, partials) if base is not None else merge_partials(partials)
+    new = current + 1
+    merged.write.mode("overwrite").parquet(f"{store}/data/v={new}")
+    tokens.select("token", F.lit(new).cast("long").alias("version")).write.mode("append").json(f"{store}/log")
+    return new
