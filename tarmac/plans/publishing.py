@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tarmac.functions.text import trim_key
 from tarmac.operators import layout, reports as R
 from tarmac.plans.reports import REPORT_TABLES
+from tarmac.plans.reports import (
+    MONTHLY_DELAY_SQL as _MONTH, ORIGIN_DELAY_SQL as _ORIGIN, ROUTE_DELAY_SQL as _ROUTE, WEEKDAY_DELAY_SQL as _WEEK,
+)
 from tarmac.session import run_folder, stage
 from tarmac.sources.collections import publish_collections as publish, read_collection
 from tarmac.sources.results import RESULT_KEYS, read_result, write_result
@@ -113,3 +116,36 @@ def upsert_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     merged = layout.merge_by_key(current, stage(new, f"{out}/new"), ["airline", "origin"])
     publish({"airline_dep_delay": merged}, f"{out}/v2")
     return read_collection(spark, f"{out}/v2", "airline_dep_delay", schema).orderBy("airline", "origin")
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements over a ``flights`` view, used as test oracles.
+
+RESULT_CSV_ROUND_TRIP_SQL = "\nUNION ALL\n".join([
+    f"SELECT 'origin' AS report, nullif(airline, '') AS airline, nullif(origin, '') AS k1, NULL::VARCHAR AS k2, delay FROM ({_ORIGIN})",
+    f"SELECT 'month', nullif(airline, ''), nullif(month, ''), NULL, delay FROM ({_MONTH})",
+    f"SELECT 'weekday', nullif(airline, ''), nullif(week, ''), NULL, delay FROM ({_WEEK})",
+    f"SELECT 'route', nullif(airline, ''), nullif(origin, ''), nullif(destination, ''), delay FROM ({_ROUTE})",
+])
+
+PUBLISH_COLLECTIONS_SQL = "\nUNION ALL\n".join([
+    "SELECT 'airline_dep_delay' AS collection, nullif(airline, '') AS airline, nullif(origin, '') AS origin,"
+    f" NULL::VARCHAR AS destination, NULL::VARCHAR AS month, NULL::VARCHAR AS week, delay FROM ({_ORIGIN})",
+    f"SELECT 'monthly_avg_delay', nullif(airline, ''), NULL, NULL, nullif(month, ''), NULL, delay FROM ({_MONTH})",
+    f"SELECT 'weekly_dep_delay', nullif(airline, ''), NULL, NULL, NULL, nullif(week, ''), delay FROM ({_WEEK})",
+    "SELECT 'avg_flight_delay', nullif(airline, ''), nullif(origin, ''), nullif(destination, ''), NULL, NULL,"
+    f" delay FROM ({_ROUTE})",
+])
+
+RENDER_RESULT_LINES_SQL = (
+    "SELECT row_number() OVER (ORDER BY airline, origin) AS line_no,"
+    " airline || ',' || origin || ',' || CAST(delay AS VARCHAR) AS line FROM (" + _ORIGIN + ")")
+
+_EARLY = r"regexp_replace(year, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') < '2006'"
+UPSERT_COLLECTIONS_SQL = (
+    "WITH old AS (" + _ORIGIN.replace("FROM flights WHERE", f"FROM flights WHERE {_EARLY} AND") + "),\n"
+    "new AS (" + _ORIGIN.replace("FROM flights WHERE", f"FROM flights WHERE NOT ({_EARLY}) AND") + ")\n"
+    "SELECT coalesce(n.airline, o.airline) AS airline, coalesce(n.origin, o.origin) AS origin,"
+    " CASE WHEN n.airline IS NOT NULL THEN n.delay ELSE o.delay END AS delay,"
+    " CASE WHEN n.airline IS NOT NULL THEN 'new' ELSE 'old' END AS source"
+    " FROM old o FULL OUTER JOIN new n ON o.airline = n.airline AND o.origin = n.origin")

@@ -107,3 +107,87 @@ def route_delay_flag_cancelled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route result that drops flights by their cancelled flag, not the cancellation code."""
     flights = read_table(spark, sf_dir, "flights")
     return R.delay_report(flights, "route", cancel_col="cancelled")
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same reports over a ``flights`` view, used as test oracles.
+
+# n(x): NA reads as 0, anything else must be an integer.
+_N = "CASE WHEN {x} = 'NA' THEN 0 ELSE CAST({x} AS INTEGER) END"
+# m(g, x): the shifted guard, x is read unless g is NA.
+_M = "CASE WHEN {g} = 'NA' THEN 0 ELSE CAST({x} AS INTEGER) END"
+# Java-style trim: characters U+0000..U+0020 at both ends.
+_TRIM = r"regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+_COMPOSITE = " + ".join([
+    _N.format(x="arr_delay"), _N.format(x="dep_delay"), _N.format(x="carrier_delay"),
+    _M.format(g="nas_delay", x="weather_delay"), _M.format(g="security_delay", x="nas_delay"),
+    _M.format(g="late_aircraft_delay", x="security_delay")])
+_DECLARED = " + ".join(_N.format(x=c) for c in (
+    "arr_delay", "dep_delay", "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"))
+_DEPARTURE = ("CASE WHEN {t} = 'NA' THEN 0 ELSE CAST({t} AS INTEGER) END").format(t=_TRIM.format(c="dep_delay"))
+_MONTHS = "['January','February','March','April','May','June','July','August','September','October','November','December']"
+_DAYS = "['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday']"
+
+
+def _filled(*cols: str) -> str:
+    return " AND ".join(f"coalesce({c}, '') <> ''" for c in cols)
+
+
+def _kept(*cols: str, cancel: str = "cancellation_code") -> str:
+    return f"year IS DISTINCT FROM 'Year' AND {cancel} IS DISTINCT FROM '1' AND {_filled(*cols)}"
+
+
+def _name(col: str, names: str, n: int) -> str:
+    v = f"CAST({_TRIM.format(c=col)} AS INTEGER)"
+    return f"CASE WHEN {v} BETWEEN 1 AND {n} THEN {names}[{v}] ELSE '' END"
+
+
+def _report_sql(keys: list[tuple[str, str]], measure: str, where: str, mean: str = "trunc",
+                extra: str = "") -> str:
+    select = ", ".join(f"{expr} AS {name}" for name, expr in keys)
+    if mean == "ceil":
+        delay = "CAST(ceil(sum(m)::DOUBLE / count(*)) AS INTEGER)"
+    else:
+        delay = "CAST(sum(m) // count(*) AS INTEGER)"
+    names = ", ".join(name for name, _ in keys)
+    return (f"SELECT {names}{extra}, {delay} AS delay FROM (\n"
+            f"  SELECT {select}, year AS _year, CAST({measure} AS BIGINT) AS m FROM flights WHERE {where}\n"
+            f") GROUP BY {names}")
+
+
+_ORIGIN_KEYS = [("airline", "airline"), ("origin", _TRIM.format(c="origin"))]
+_ORIGIN_WHERE = _kept("year", "day_of_month", "destination")
+_WEEKDAY_WHERE_COLS = ("year", "day_of_week", "arr_delay", "dep_delay", "carrier_delay", "weather_delay",
+                       "nas_delay", "security_delay", "late_aircraft_delay")
+
+ORIGIN_DELAY_SQL = _report_sql(_ORIGIN_KEYS, _DEPARTURE, _ORIGIN_WHERE)
+ORIGIN_DELAY_CEILING_SQL = _report_sql(_ORIGIN_KEYS, _DEPARTURE, _ORIGIN_WHERE, mean="ceil")
+MONTHLY_DELAY_SQL = _report_sql([("airline", "airline"), ("month", _name("month", _MONTHS, 12))], _COMPOSITE,
+                                _kept("year", "day_of_month", "destination"))
+WEEKDAY_DELAY_SQL = _report_sql([("airline", "airline"), ("week", _name("day_of_week", _DAYS, 7))], _COMPOSITE,
+                                _kept(*_WEEKDAY_WHERE_COLS))
+WEEKDAY_DELAY_DECLARED_SQL = _report_sql([("airline", "airline"), ("week", _name("day_of_week", _DAYS, 7))],
+                                         _DECLARED, _kept(*_WEEKDAY_WHERE_COLS, cancel="cancelled"))
+AIRLINE_DELAY_SQL = (
+    "SELECT airline, max(_year) AS year, CAST(sum(m) // count(*) AS INTEGER) AS delay FROM (\n"
+    f"  SELECT {_TRIM.format(c='airline')} AS airline, {_TRIM.format(c='year')} AS _year,"
+    f" CAST({_COMPOSITE} AS BIGINT) AS m FROM flights WHERE {_kept('year')}\n"
+    ") GROUP BY airline")
+YEARLY_DELAY_SQL = _report_sql([("airline", _TRIM.format(c="airline")), ("year", _TRIM.format(c="year"))],
+                               _COMPOSITE, _kept("year"))
+_ROUTE_KEYS = [("airline", "airline"), ("origin", "origin"), ("destination", "destination")]
+_ROUTE_COLS = ("year", "day_of_month", "airline", "origin", "destination")
+ROUTE_DELAY_SQL = _report_sql(_ROUTE_KEYS, _COMPOSITE, _kept(*_ROUTE_COLS))
+ROUTE_DELAY_FLAG_CANCELLED_SQL = _report_sql(_ROUTE_KEYS, _COMPOSITE, _kept(*_ROUTE_COLS, cancel="cancelled"))
+DELAY_TOTALS_SQL = (
+    f"SELECT CAST(coalesce(sum(CAST({_COMPOSITE} AS BIGINT)), 0) AS BIGINT) AS total_delay,"
+    f" CAST(count(*) AS BIGINT) AS total_flights FROM flights WHERE {_kept(*_ROUTE_COLS)}")
+ALL_DELAY_REPORTS_SQL = "\nUNION ALL\n".join([
+    f"SELECT 'origin' AS report, airline, origin AS k1, NULL::VARCHAR AS k2, delay FROM ({ORIGIN_DELAY_SQL})",
+    f"SELECT 'month', airline, month, NULL, delay FROM ({MONTHLY_DELAY_SQL})",
+    f"SELECT 'weekday', airline, week, NULL, delay FROM ({WEEKDAY_DELAY_SQL})",
+    f"SELECT 'airline', airline, year, NULL, delay FROM ({AIRLINE_DELAY_SQL})",
+    f"SELECT 'year', airline, year, NULL, delay FROM ({YEARLY_DELAY_SQL})",
+    f"SELECT 'route', airline, origin, destination, delay FROM ({ROUTE_DELAY_SQL})",
+])
