@@ -27,6 +27,7 @@ hot keys are combined before the shuffle) produces all of them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -49,7 +50,7 @@ class ReportSpec:
     k1: Callable[[], Column] | None          # second key (None when the key is a label)
     k2: Callable[[], Column] | None
     measure: str                             # "departure" or "composite"
-    label: Callable[[], Column] | None = None  # aggregated with max, reported as k1
+    rollup: bool = False                     # regroup by airline alone, k1 becoming max(k1)
 
 
 def report_specs(cancel_col: str = "cancellation_code", aligned: bool = False) -> dict[str, ReportSpec]:
@@ -73,7 +74,7 @@ def report_specs(cancel_col: str = "cancellation_code", aligned: bool = False) -
         ReportSpec("weekday", ("airline", "week"), WEEKDAY_REQUIRED,
                    raw("airline"), lambda: weekday_name("day_of_week"), None, measure),
         ReportSpec("airline", ("airline", "year"), ("year",),
-                   trimmed("airline"), None, None, measure, label=trimmed("year")),
+                   trimmed("airline"), trimmed("year"), None, measure, rollup=True),
         ReportSpec("year", ("airline", "year"), ("year",),
                    trimmed("airline"), trimmed("year"), None, measure),
         ReportSpec("route", ("airline", "origin", "destination"),
@@ -88,42 +89,63 @@ REPORT_NAMES = ("origin", "month", "weekday", "airline", "year", "route")
 _PARTIAL_KEYS = ["report", "airline", "k1", "k2"]
 
 
-def _measure(kind: str) -> Column:
-    if kind == "departure":
-        return departure_measure("dep_delay").cast("bigint")
-    return composite_delay(aligned=(kind == "declared"))
-
-
-def _entry(spec: ReportSpec, cancel_col: str) -> tuple[Column, Column]:
-    test = counted(list(spec.required), cancel_col)
-    fields = [
-        F.lit(spec.name).alias("report"),
-        spec.airline().alias("airline"),
-        (spec.k1() if spec.k1 else F.lit(None).cast("string")).alias("k1"),
-        (spec.k2() if spec.k2 else F.lit(None).cast("string")).alias("k2"),
-        _measure(spec.measure).alias("m"),
-        (spec.label() if spec.label else F.lit(None).cast("string")).alias("label"),
-    ]
-    return test, F.struct(*fields)
-
-
 def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "cancellation_code",
                    aligned: bool = False) -> DataFrame:
-    """Per-key partial aggregates ``(report, airline, k1, k2, delay_sum, flights, label)``."""
+    """Per-key partial aggregates ``(report, airline, k1, k2, delay_sum, flights, label)``.
+
+    One projection computes, once per flight, each report's row test, its keys and the
+    measures (a measure only where some report counts the row, so a value that no report
+    reads can never fail the job).  Each flight is then expanded into one entry per report
+    that counts it, and a single aggregation of fixed-width sums and counts (a hash
+    aggregation with map-side partial aggregation) produces every report.  The airline
+    report is keyed by (airline, year) like the year report and regrouped by airline on
+    that small intermediate, where its latest-year label (a text ``max``) is cheap.
+    """
     specs = report_specs(cancel_col, aligned)
     chosen = [specs[r] for r in reports]
-    if len(chosen) == 1:
-        test, entry = _entry(chosen[0], cancel_col)
-        rows = flights.filter(test).select(entry.alias("e")).select("e.*")
+    tests = {s.name: counted(list(s.required), cancel_col) for s in chosen}
+    cols = [tests[s.name].alias(f"_ok_{s.name}") for s in chosen]
+    for kind in sorted({s.measure for s in chosen}):
+        users = [F.col(f"_ok_{s.name}") for s in chosen if s.measure == kind]
+        any_user = users[0]
+        for u in users[1:]:
+            any_user = any_user | u
+        cols.append(F.when(any_user, _measure(kind)).alias(f"_m_{kind}"))
+    for s in chosen:
+        ok = F.col(f"_ok_{s.name}")
+        cols.append(F.when(ok, s.airline()).alias(f"_a_{s.name}"))
+        cols.append(F.when(ok, s.k1()).alias(f"_k1_{s.name}") if s.k1 else F.lit(None).cast("string").alias(f"_k1_{s.name}"))
+        cols.append(F.when(ok, s.k2()).alias(f"_k2_{s.name}") if s.k2 else F.lit(None).cast("string").alias(f"_k2_{s.name}"))
+    prepared = flights.filter(reduce(lambda a, b: a | b, tests.values())).select(*cols)
+    entries = [F.when(F.col(f"_ok_{s.name}"), F.struct(
+        F.lit(s.name).alias("report"), F.col(f"_a_{s.name}").alias("airline"),
+        F.col(f"_k1_{s.name}").alias("k1"), F.col(f"_k2_{s.name}").alias("k2"),
+        F.col(f"_m_{s.measure}").alias("m"))) for s in chosen]
+    if len(entries) == 1:
+        rows = prepared.select(entries[0].alias("e")).select("e.*")
     else:
-        entries = [F.when(t, e) for t, e in (_entry(s, cancel_col) for s in chosen)]
-        rows = (flights
-                .select(F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("e"))
-                .select("e.*"))
-    return (rows.groupBy(*_PARTIAL_KEYS)
-            .agg(F.sum("m").cast("bigint").alias("delay_sum"),
-                 F.count(F.lit(1)).alias("flights"),
-                 F.max("label").alias("label")))
+        rows = prepared.select(F.explode(F.array(*entries)).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+    sums = (rows.groupBy(*_PARTIAL_KEYS)
+            .agg(F.sum("m").cast("bigint").alias("delay_sum"), F.count(F.lit(1)).alias("flights")))
+    rolled = [s.name for s in chosen if s.rollup]
+    plain = sums.withColumn("label", F.lit(None).cast("string"))
+    if not rolled:
+        return plain
+    regrouped = (sums.filter(F.col("report").isin(rolled))
+                 .groupBy("report", "airline")
+                 .agg(F.sum("delay_sum").cast("bigint").alias("delay_sum"),
+                      F.sum("flights").cast("bigint").alias("flights"), F.max("k1").alias("label"))
+                 .select("report", "airline", F.lit(None).cast("string").alias("k1"),
+                         F.lit(None).cast("string").alias("k2"), "delay_sum", "flights", "label"))
+    if len(rolled) == len(chosen):
+        return regrouped
+    return plain.filter(~F.col("report").isin(rolled)).unionByName(regrouped)
+
+
+def _measure(kind: str) -> Column:
+    if kind == "departure":
+        return departure_measure("dep_delay").cast("bigint")
+    return composite_delay(aligned=(kind == "declared"))
 
 
 def merge_partials(*partials: DataFrame) -> DataFrame:
