@@ -14,7 +14,7 @@ WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 
 def _name_of(col: Column | str, names: list[str]) -> Column:
-    n = strict_int(trim_key(F.col(col) if isinstance(col, str) else col))
+    n = strict_int(trim_key(F.col(col) if isinstance(col, str) else col), col if isinstance(col, str) else None)
     return F.coalesce(F.get(F.array(*[F.lit(x) for x in names]), n - 1), F.lit(""))
 
 

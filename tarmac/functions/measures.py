@@ -15,12 +15,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def strict_int(col: Column | str) -> Column:
-    """Parse text as a 32-bit integer or fail the job (independent of the ANSI setting)."""
+def strict_int(col: Column | str, what: str | None = None) -> Column:
+    """Parse text as a 32-bit integer or fail the job (independent of the ANSI setting).
+
+    The error names the field rather than quoting the value: a constant message keeps the
+    generated code of wide projections small enough to be compiled by the JVM.
+    """
     c = _c(col)
-    parsed = c.try_cast("int")
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("not an integer delay value: '"), F.coalesce(c, F.lit("<null>")), F.lit("'"))))
+    name = what or (col if isinstance(col, str) else "a delay field")
+    return F.coalesce(c.try_cast("int"), F.raise_error(F.lit(f"{name} holds a value that is not an integer")).cast("int"))
 
 
 def is_int_text(col: Column | str) -> Column:
@@ -32,13 +35,13 @@ def na_to_zero(value: Column | str, guard: Column | str | None = None) -> Column
     """0 when ``guard`` (default: the value itself) is exactly ``NA``, else the value as an int."""
     v = _c(value)
     g = v if guard is None else _c(guard)
-    return F.when(g.eqNullSafe("NA"), F.lit(0)).otherwise(strict_int(v))
+    return F.when(g.eqNullSafe("NA"), F.lit(0)).otherwise(strict_int(v, value if isinstance(value, str) else None))
 
 
 def departure_measure(dep_delay: Column | str = "dep_delay") -> Column:
     """Departure delay in minutes; ``NA`` (after trimming) counts as 0, early flights stay negative."""
     t = trim_key(_c(dep_delay))
-    return F.when(t.eqNullSafe("NA"), F.lit(0)).otherwise(strict_int(t))
+    return F.when(t.eqNullSafe("NA"), F.lit(0)).otherwise(strict_int(t, "dep_delay"))
 
 
 def composite_delay(aligned: bool = False) -> Column:

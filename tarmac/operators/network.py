@@ -8,26 +8,51 @@ under ``work`` so that lineage stays short and a lost executor only repeats one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+
+_RANK_BITS = 24
+
+
+def airport_ranks(routes: DataFrame) -> DataFrame:
+    """Every airport code of the routes with its position in byte order (0-based)."""
+    codes = (routes.select(F.col("origin").alias("code"))
+             .union(routes.select(F.col("destination").alias("code"))).distinct())
+    return codes.select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("rank"))
 
 
 def two_leg_best_connection(routes: DataFrame) -> DataFrame:
     """Per airline and (a, c): the via airport b minimising delay(a, b) + delay(b, c).
 
-    a, b and c must be pairwise different; ties go to the smallest b.  The join is on
-    (airline, b) and the minimum is taken with map-side partial aggregation.
+    a, b and c must be pairwise different; ties go to the smallest b.  The legs are joined
+    on (airline, b), with the first legs hash-partitioned on that key into the session's
+    shuffle partition count, so the work of expanding the legs is spread over all tasks
+    even though the route table itself is small.  To keep the minimum a hash aggregation (map-side partial, fixed
+    width), each candidate is packed into one long, ``total * 2^24 + rank(b)``, where
+    ``rank`` numbers the network's airports in byte order; the airport table is bounded by
+    the airport dimension and its size is checked before it is broadcast.
     """
-    first = routes.select("airline", F.col("origin").alias("a"), F.col("destination").alias("b"),
-                          F.col("delay").cast("bigint").alias("d1"))
+    ranks = airport_ranks(routes)
+    n_airports = ranks.count()
+    if n_airports >= (1 << _RANK_BITS):
+        raise ValueError("too many airports to rank in the packed minimum")
+    ranks = F.broadcast(ranks)
+    first = (routes.select("airline", F.col("origin").alias("a"), F.col("destination").alias("b"),
+                           F.col("delay").cast("bigint").alias("d1"))
+             .filter(F.col("a") != F.col("b")))
+    first = first.join(ranks.select(F.col("code").alias("b"), F.col("rank").alias("rb")), "b")
     second = routes.select("airline", F.col("origin").alias("b"), F.col("destination").alias("c"),
-                           F.col("delay").cast("bigint").alias("d2"))
-    legs = (first.filter(F.col("a") != F.col("b"))
-            .join(second.filter(F.col("b") != F.col("c")), ["airline", "b"])
+                           F.col("delay").cast("bigint").alias("d2")).filter(F.col("b") != F.col("c"))
+    parts = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    legs = (first.repartition(parts, "airline", "b").join(second, ["airline", "b"])
             .filter(F.col("a") != F.col("c")))
-    best = F.min(F.struct((F.col("d1") + F.col("d2")).alias("total"), F.col("b").alias("via")))
-    return (legs.groupBy("airline", "a", "c").agg(best.alias("m"))
-            .select("airline", F.col("a").alias("origin"), F.col("c").alias("destination"),
-                    F.col("m.via").alias("via"), F.col("m.total").alias("total_delay"))
+    packed = F.shiftleft(F.col("d1") + F.col("d2"), _RANK_BITS) + F.col("rb")
+    best = legs.groupBy("airline", "a", "c").agg(F.min(packed).alias("p"))
+    via_rank = F.col("p").bitwiseAND(F.lit((1 << _RANK_BITS) - 1))
+    decoded = best.select("airline", "a", "c", via_rank.alias("rank"),
+                          F.shiftright(F.col("p"), _RANK_BITS).alias("total_delay"))
+    return (decoded.join(ranks.select(F.col("code").alias("via"), "rank"), "rank")
+            .select("airline", F.col("a").alias("origin"), F.col("c").alias("destination"), "via", "total_delay")
             .orderBy("airline", "origin", "destination"))
 
 

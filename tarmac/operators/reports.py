@@ -128,18 +128,17 @@ def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "
     sums = (rows.groupBy(*_PARTIAL_KEYS)
             .agg(F.sum("m").cast("bigint").alias("delay_sum"), F.count(F.lit(1)).alias("flights")))
     rolled = [s.name for s in chosen if s.rollup]
-    plain = sums.withColumn("label", F.lit(None).cast("string"))
     if not rolled:
-        return plain
-    regrouped = (sums.filter(F.col("report").isin(rolled))
-                 .groupBy("report", "airline")
-                 .agg(F.sum("delay_sum").cast("bigint").alias("delay_sum"),
-                      F.sum("flights").cast("bigint").alias("flights"), F.max("k1").alias("label"))
-                 .select("report", "airline", F.lit(None).cast("string").alias("k1"),
-                         F.lit(None).cast("string").alias("k2"), "delay_sum", "flights", "label"))
-    if len(rolled) == len(chosen):
-        return regrouped
-    return plain.filter(~F.col("report").isin(rolled)).unionByName(regrouped)
+        return sums.withColumn("label", F.lit(None).cast("string"))
+    # One more aggregation, over the (small) per-key sums: rolled reports lose their k1 key
+    # and keep its maximum as the label; the other reports pass through unchanged.  The label
+    # is the greatest of the distinct k1 values (an object hash aggregation), which avoids the
+    # sort that a text ``max`` would force on every row.
+    is_rolled = F.col("report").isin(rolled)
+    return (sums.groupBy("report", "airline", F.when(~is_rolled, F.col("k1")).alias("k1"), "k2")
+            .agg(F.sum("delay_sum").cast("bigint").alias("delay_sum"),
+                 F.sum("flights").cast("bigint").alias("flights"),
+                 F.array_max(F.collect_set(F.when(is_rolled, F.col("k1")))).alias("label")))
 
 
 def _measure(kind: str) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tarmac.functions.text import trim_key
 from tarmac.operators import layout, reports as R
-from tarmac.plans.reports import REPORT_TABLES
+from tarmac.plans.reports import REPORT_TABLES, save_stacked
 from tarmac.plans.reports import (
     MONTHLY_DELAY_SQL as _MONTH, ORIGIN_DELAY_SQL as _ORIGIN, ROUTE_DELAY_SQL as _ROUTE, WEEKDAY_DELAY_SQL as _WEEK,
 )
 from tarmac.session import run_folder, stage
 from tarmac.sources.collections import publish_collections as publish, read_collection
-from tarmac.sources.results import RESULT_KEYS, read_result, write_result
+from tarmac.sources.results import RESULT_KEYS, read_result
 from tarmac.sources.tables import read_table
 from tarmac.schema import result_schema
 
@@ -28,12 +28,7 @@ DOCUMENT_COLUMNS = ["collection", "airline", "origin", "destination", "month", "
 def save_published_results(spark: SparkSession, flights: DataFrame, out: str) -> dict[str, str]:
     """Compute the four published results in one scan and save each as headerless CSV."""
     staged = stage(R.stacked_reports(flights, PUBLISHED), f"{out}/staged")
-    paths = {}
-    for report in PUBLISHED:
-        table = REPORT_TABLES[report]
-        paths[report] = f"{out}/results/{table}"
-        write_result(R.unstack(staged, report, ordered=False), paths[report], R.report_columns(report))
-    return paths
+    return save_stacked(staged, f"{out}/results", PUBLISHED)
 
 
 def load_published_results(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:

@@ -8,6 +8,8 @@ saved and returned.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.operators import reports as R
@@ -75,13 +77,27 @@ def delay_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.delay_totals(read_table(spark, sf_dir, "flights"))
 
 
+def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES) -> dict[str, str]:
+    """Save each report of a staged stacked result to ``<out>/<table>`` as headerless CSV.
+
+    The writes are independent small jobs, so they are submitted together from a few
+    threads and run concurrently in the session.
+    """
+    paths = {r: f"{out}/{REPORT_TABLES[r]}" for r in reports}
+
+    def save(report: str) -> None:
+        write_result(R.unstack(staged, report, ordered=False), paths[report], R.report_columns(report))
+
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        list(pool.map(save, reports))
+    return paths
+
+
 def save_all_reports(spark: SparkSession, job: str, stacked: DataFrame) -> DataFrame:
     """Stage a stacked six-report result, save each report to its own CSV folder, return it."""
     out = run_folder(spark, job)
     staged = stage(stacked, f"{out}/staged")
-    for report in R.REPORT_NAMES:
-        write_result(R.unstack(staged, report, ordered=False), f"{out}/{REPORT_TABLES[report]}",
-                     R.report_columns(report))
+    save_stacked(staged, out)
     return staged.orderBy("report", "airline", "k1", "k2")
 
 
