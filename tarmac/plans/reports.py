@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.operators import reports as R
-from tarmac.session import run_folder, stage
+from tarmac.session import run_folder, stage_sorted
 from tarmac.sources.results import write_result
 from tarmac.sources.tables import read_table
 
@@ -29,11 +29,14 @@ REPORT_TABLES = {
 
 
 def save_report(spark: SparkSession, job: str, result: DataFrame, keys: list[str], table: str) -> DataFrame:
-    """Stage ``result``, save it as headerless CSV ``<run>/<table>`` and return it in key order."""
+    """Sort and checkpoint ``result``, save it as headerless CSV ``<run>/<table>``, return it.
+
+    The aggregation runs once; the saved part files and the returned rows are in key order.
+    """
     out = run_folder(spark, job)
-    staged = stage(result, f"{out}/staged")
-    write_result(staged, f"{out}/{table}", keys)
-    return staged.orderBy(*keys)
+    staged = stage_sorted(result, keys)
+    write_result(staged, f"{out}/{table}", keys, presorted=True)
+    return staged
 
 
 def _report_job(spark: SparkSession, sf_dir: str, job: str, report: str, **opts) -> DataFrame:
@@ -77,16 +80,20 @@ def delay_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.delay_totals(read_table(spark, sf_dir, "flights"))
 
 
-def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES) -> dict[str, str]:
+def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES, presorted: bool = False) -> dict[str, str]:
     """Save each report of a staged stacked result to ``<out>/<table>`` as headerless CSV.
 
+    With ``presorted`` the stacked rows are already globally sorted by report and keys, so
+    each report's rows keep their order across part files and are written without a sort.
+
     The writes are independent small jobs, so they are submitted together from a few
     threads and run concurrently in the session.
     """
     paths = {r: f"{out}/{REPORT_TABLES[r]}" for r in reports}
 
     def save(report: str) -> None:
-        write_result(R.unstack(staged, report, ordered=False), paths[report], R.report_columns(report))
+        write_result(R.unstack(staged, report, ordered=False), paths[report], R.report_columns(report),
+                     presorted=presorted)
 
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
         list(pool.map(save, reports))
@@ -96,9 +103,9 @@ def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES) -> dict[st
 def save_all_reports(spark: SparkSession, job: str, stacked: DataFrame) -> DataFrame:
     """Stage a stacked six-report result, save each report to its own CSV folder, return it."""
     out = run_folder(spark, job)
-    staged = stage(stacked, f"{out}/staged")
-    save_stacked(staged, out)
-    return staged.orderBy("report", "airline", "k1", "k2")
+    staged = stage_sorted(stacked, ["report", "airline", "k1", "k2"])
+    save_stacked(staged, out, presorted=True)
+    return staged
 
 
 def all_delay_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

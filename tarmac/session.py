@@ -31,6 +31,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {_CONF} to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="tarmac-")
     spark.conf.set(_CONF, root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -39,6 +40,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_sorted(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort ``df`` globally by ``keys`` and checkpoint it into the session's checkpoint folder.
+
+    The checkpoint keeps the range partitioning and the order, so the result can be saved
+    in key order and returned in key order without sorting again, and the work behind it
+    runs once.  Lineage is cut, so a lost executor re-reads the checkpoint instead of
+    recomputing the job.
+    """
+    work_root(df.sparkSession)
+    return df.orderBy(*keys).checkpoint(eager=True)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet and return it read back (cuts lineage; computed once)."""
     df.write.mode("errorifexists").parquet(path)

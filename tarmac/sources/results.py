@@ -33,13 +33,15 @@ _CSV_OPTIONS = {
 
 
 def write_result(df: DataFrame, path: str, order_by: list[str] | None = None,
-                 mode: str = "errorifexists") -> None:
+                 mode: str = "errorifexists", presorted: bool = False) -> None:
     """Save a result as headerless CSV in key order; by default fails if ``path`` exists.
 
-    ``mode="overwrite"`` is for results that are republished in place (refresh, streaming).
+    ``presorted=True`` writes ``df`` as it is partitioned and ordered (for a result that is
+    already globally sorted, part files then follow key order).  ``mode="overwrite"`` is for
+    results that are republished in place (refresh, streaming).
     """
     keys = order_by if order_by is not None else [c for c in df.columns if c != "delay"]
-    out = df.orderBy(*keys) if keys else df
+    out = df.orderBy(*keys) if keys and not presorted else df
     out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
