@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import audits, stats
+from tarmac.operators import audits, model, stats
 from tarmac.sources.tables import read_table
 
 
@@ -95,3 +95,11 @@ ARRIVAL_DELAY_FIT_SQL = (
     " AND regexp_matches(dep_delay, '^[\\x00-\\x20]*[+-]?[0-9]+[\\x00-\\x20]*$')"
     " AND regexp_matches(arr_delay, '^[\\x00-\\x20]*[+-]?[0-9]+[\\x00-\\x20]*$')"
     ") GROUP BY airline")
+
+
+def predict_departure_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on flights before the latest year, score the latest year's flights."""
+    examples = model.delay_examples(read_table(spark, sf_dir, "flights"))
+    train, test = model.split_by_latest_year(examples)
+    fitted = model.fit_delay_model(train)
+    return model.score_flights(fitted, test)
