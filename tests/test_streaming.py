@@ -59,8 +59,8 @@ def test_report_stream_equals_the_batch_reports(spark, tmp_dir):
     drop(src, "again.csv")
     maintain_reports(spark, watch_directory(spark, src, max_files_per_trigger=1), work).awaitTermination()
     maintain_reports(spark, watch_directory(spark, src), work).awaitTermination()
-    got = sorted(tuple(r) for r in current_reports(spark, f"{work}/store").collect())
-    want = sorted(tuple(r) for r in _batch_reports(spark).collect())
+    got = Counter(tuple(r) for r in current_reports(spark, f"{work}/store").collect())
+    want = Counter(tuple(r) for r in _batch_reports(spark).collect())
     assert got == want
     bad = spark.read.json(f"{work}/quarantine").collect()
     assert [r.reason for r in bad] == ["short"]
@@ -72,11 +72,11 @@ def test_refresh_runs_give_the_same_documents(spark, tmp_dir):
     nightly_refresh(spark, src, work)
     drop(src, "part2.csv")
     drop(src, "again.csv")
-    first = sorted(tuple(r) for r in nightly_refresh(spark, src, work).collect())
-    again = sorted(tuple(r) for r in nightly_refresh(spark, src, work).collect())
+    first = Counter(tuple(r) for r in nightly_refresh(spark, src, work).collect())
+    again = Counter(tuple(r) for r in nightly_refresh(spark, src, work).collect())
     assert first == again
     batch = _batch_reports(spark).filter(F.col("report").isin("origin", "month", "weekday", "route")).count()
-    assert len(first) == batch
+    assert sum(first.values()) == batch
 
 
 def test_lookup_stream_answers_each_request_once(spark, tmp_dir):
