@@ -1,7 +1,10 @@
 """Landing: copy every line of each file dropped into a folder into rolled text files.
 
 The source is Spark's file stream source: each new file is read once, its lines in order,
-without parsing.  The sink is Spark's text file sink, whose commit log in the checkpoint
+without parsing.  For landing, each dropped file is read whole and split on ``\n`` in Spark,
+because the line reader drops a byte-order mark at the start of a file and landing must keep
+every line exactly as dropped; one task handles one file, so a dropped file must fit in a
+task's memory (upstream producers roll files at a few hundred MiB).  The sink is Spark's text file sink, whose commit log in the checkpoint
 makes every line land exactly once across stops and restarts.  Consumed source files are
 moved to an archive folder so they are not read again.  Lines are split on ``\\n`` only;
 one trailing carriage return is removed when a line lands.
@@ -9,7 +12,7 @@ one trailing carriage return is removed when a line lands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.lines import strip_cr
@@ -25,14 +28,21 @@ def roll_records(mean_line_bytes: int = 128) -> int:
 
 
 def watch_directory(spark: SparkSession, source: str, archive: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines (``value``) of every new file under ``source``."""
+                    max_files_per_trigger: int | None = None, whole_files: bool = False) -> DataFrame:
+    """A stream of the lines (``value``) of every new file under ``source``.
+
+    ``whole_files=True`` reads each file whole and splits it into lines here, keeping a
+    leading byte-order mark that the line reader would drop.
+    """
     reader = spark.readStream.format("text").option("lineSep", "\n")
+    if whole_files:
+        reader = reader.option("wholetext", "true")
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    stream = reader.load(source)
+    return split_whole_files(stream) if whole_files else stream
 
 
 def land_lines(lines: DataFrame, landing: str, checkpoint: str, max_records: int | None = None,
@@ -49,10 +59,21 @@ def land_lines(lines: DataFrame, landing: str, checkpoint: str, max_records: int
 def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: str,
                    archive: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Land every file now in ``source`` that was not landed before, then stop."""
-    q = land_lines(watch_directory(spark, source, archive, max_files_per_trigger), landing, checkpoint)
+    q = land_lines(watch_directory(spark, source, archive, max_files_per_trigger, whole_files=True),
+                   landing, checkpoint)
     q.awaitTermination()
 
 
+def split_whole_files(files: DataFrame) -> DataFrame:
+    """Lines (``value``) of whole-file rows; a final newline does not start another line."""
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    return files.filter(F.col("value") != "").select(F.explode(F.split(body, "\n", -1)).alias("value"))
+
+
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed line (``value``), read through the sink's commit log."""
-    return spark.read.format("text").option("lineSep", "\n").load(landing)
+    """Every landed line (``value``), read through the sink's commit log.
+
+    Landed files are read whole (one task per rolled file) so that a line starting with a
+    byte-order mark at the top of a landed file comes back unchanged.
+    """
+    return split_whole_files(spark.read.format("text").option("wholetext", "true").load(landing))
