@@ -11,48 +11,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-_RANK_BITS = 24
+_BITS = 20          # airport and airline numbers must stay below 2^20
+_COST_SHIFT = 20    # packed candidate: total delay * 2^20 + via number
 
 
-def airport_ranks(routes: DataFrame) -> DataFrame:
-    """Every airport code of the routes with its position in byte order (0-based)."""
-    codes = (routes.select(F.col("origin").alias("code"))
-             .union(routes.select(F.col("destination").alias("code"))).distinct())
-    return codes.select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("rank"))
+def code_numbers(codes: DataFrame) -> DataFrame:
+    """Distinct codes (column ``code``) numbered 0.. in byte order.
+
+    The numbering is a window over the distinct codes of a dimension-sized set (airports
+    or airlines of the route result), not over flights.
+    """
+    return codes.distinct().select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("n"))
+
+
+def pair(x, y):
+    """Two numbers below 2^20 packed into one 64-bit key (x in the high bits)."""
+    return F.shiftleft(x.cast("bigint"), _BITS).bitwiseOR(y.cast("bigint"))
 
 
 def two_leg_best_connection(routes: DataFrame) -> DataFrame:
     """Per airline and (a, c): the via airport b minimising delay(a, b) + delay(b, c).
 
-    a, b and c must be pairwise different; ties go to the smallest b.  The legs are joined
-    on (airline, b), with the first legs hash-partitioned on that key into the session's
-    shuffle partition count, so the work of expanding the legs is spread over all tasks
-    even though the route table itself is small.  To keep the minimum a hash aggregation (map-side partial, fixed
-    width), each candidate is packed into one long, ``total * 2^24 + rank(b)``, where
-    ``rank`` numbers the network's airports in byte order; the airport table is bounded by
-    the airport dimension and its size is checked before it is broadcast.
+    a, b and c must be pairwise different; ties go to the smallest b.  Airports and airlines
+    are first replaced by their numbers in byte order (dictionary encoding), so the join on
+    (airline, b) and the grouping on (airline, a, c) use packed 64-bit keys, and each
+    candidate is packed as ``total * 2^20 + number(b)``: the minimum is then a fixed-width
+    hash aggregation with map-side partial aggregation, and the smallest packed value is the
+    smallest total with ties going to the smallest via.
+
+    The first legs are spread evenly over the session's shuffle partitions (not by key), so
+    when the second legs are broadcast a hub airport's expansion is shared by all tasks;
+    when they are too large to broadcast, both sides are shuffled on the key and adaptive
+    execution splits a hub's skewed partition.
     """
-    ranks = airport_ranks(routes)
-    n_airports = ranks.count()
-    if n_airports >= (1 << _RANK_BITS):
-        raise ValueError("too many airports to rank in the packed minimum")
-    ranks = F.broadcast(ranks)
-    first = (routes.select("airline", F.col("origin").alias("a"), F.col("destination").alias("b"),
-                           F.col("delay").cast("bigint").alias("d1"))
-             .filter(F.col("a") != F.col("b")))
-    first = first.join(ranks.select(F.col("code").alias("b"), F.col("rank").alias("rb")), "b")
-    second = routes.select("airline", F.col("origin").alias("b"), F.col("destination").alias("c"),
-                           F.col("delay").cast("bigint").alias("d2")).filter(F.col("b") != F.col("c"))
+    airports = code_numbers(routes.select(F.col("origin").alias("code"))
+                            .union(routes.select(F.col("destination").alias("code"))))
+    airlines = code_numbers(routes.select(F.col("airline").alias("code")))
+    if airports.count() >= (1 << _BITS) or airlines.count() >= (1 << _BITS):
+        raise ValueError("more than 2^20 airports or airlines in the route network")
+    ap, al = F.broadcast(airports), F.broadcast(airlines)
+    numbered = (routes
+                .join(al.select(F.col("code").alias("airline"), F.col("n").alias("l")), "airline")
+                .join(ap.select(F.col("code").alias("origin"), F.col("n").alias("o")), "origin")
+                .join(ap.select(F.col("code").alias("destination"), F.col("n").alias("d")), "destination")
+                .select("l", "o", "d", F.col("delay").cast("bigint").alias("delay"))
+                .filter(F.col("o") != F.col("d")))
     parts = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    legs = (first.repartition(parts, "airline", "b").join(second, ["airline", "b"])
-            .filter(F.col("a") != F.col("c")))
-    packed = F.shiftleft(F.col("d1") + F.col("d2"), _RANK_BITS) + F.col("rb")
-    best = legs.groupBy("airline", "a", "c").agg(F.min(packed).alias("p"))
-    via_rank = F.col("p").bitwiseAND(F.lit((1 << _RANK_BITS) - 1))
-    decoded = best.select("airline", "a", "c", via_rank.alias("rank"),
-                          F.shiftright(F.col("p"), _RANK_BITS).alias("total_delay"))
-    return (decoded.join(ranks.select(F.col("code").alias("via"), "rank"), "rank")
-            .select("airline", F.col("a").alias("origin"), F.col("c").alias("destination"), "via", "total_delay")
+    first = numbered.select(pair(F.col("l"), F.col("d")).alias("lb"), F.col("l"), F.col("o").alias("a"),
+                            F.col("d").alias("b"), F.col("delay").alias("d1")).repartition(parts)
+    second = numbered.select(pair(F.col("l"), F.col("o")).alias("lb"), F.col("d").alias("c"),
+                             F.col("delay").alias("d2"))
+    legs = first.join(second, "lb").filter(F.col("a") != F.col("c"))
+    key = pair(pair(F.col("l"), F.col("a")), F.col("c"))
+    packed = F.shiftleft(F.col("d1") + F.col("d2"), _COST_SHIFT) + F.col("b")
+    best = legs.groupBy(key.alias("k")).agg(F.min(packed).alias("p"))
+    mask = (1 << _BITS) - 1
+    decoded = best.select(
+        F.shiftright(F.col("k"), 2 * _BITS).alias("l"),
+        F.shiftright(F.col("k"), _BITS).bitwiseAND(F.lit(mask)).alias("a"),
+        F.col("k").bitwiseAND(F.lit(mask)).alias("c"),
+        F.col("p").bitwiseAND(F.lit(mask)).alias("b"),
+        F.shiftright(F.col("p"), _COST_SHIFT).alias("total_delay"))
+    names = ap.select(F.col("n"), F.col("code"))
+    return (decoded
+            .join(al.select(F.col("n").alias("l"), F.col("code").alias("airline")), "l")
+            .join(names.select(F.col("n").alias("a"), F.col("code").alias("origin")), "a")
+            .join(names.select(F.col("n").alias("c"), F.col("code").alias("destination")), "c")
+            .join(names.select(F.col("n").alias("b"), F.col("code").alias("via")), "b")
+            .select("airline", "origin", "destination", "via", "total_delay")
             .orderBy("airline", "origin", "destination"))
 
 
