@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tarmac.functions.lines import bad_reason, line_kind, record_fields, split_fields, strip_cr
+from tarmac.functions.lines import bad_reason, line_kind, record_fields, rows_of_kind, split_fields, strip_cr
 from tarmac.functions.text import trim_key
 
 
@@ -22,29 +22,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line split into the 29 named text fields, keeping its file position."""
-    c = classify_lines(lines).filter(F.col("kind") != "blank")
-    return c.select("file_name", "line_no", *record_fields(F.col("fields")))
+    c = classify_lines(lines)
+    return rows_of_kind(c, ["header", "bad", "record"],
+                        [F.col("file_name"), F.col("line_no"), *record_fields(F.col("fields"))])
 
 
 def quarantine_flight_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines with their reason (``short`` or ``bad_number``), as stored."""
-    c = classify_lines(lines).filter(F.col("kind") == "bad")
-    return c.select("file_name", "line_no", "value", bad_reason(F.col("fields")).alias("reason"))
+    c = classify_lines(lines)
+    return rows_of_kind(c, ["bad"], [F.col("file_name"), F.col("line_no"), F.col("value"),
+                                     bad_reason(F.col("fields")).alias("reason")])
 
 
 def flight_records(lines: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
     """Well-formed records (not blank, header or bad) as flight rows of 29 text fields."""
-    c = classify_lines(lines).filter(F.col("kind") == "record")
-    return c.select(*keep, *record_fields(F.col("fields")))
+    c = classify_lines(lines)
+    return rows_of_kind(c, ["record"], [F.col(k) for k in keep] + record_fields(F.col("fields")))
 
 
 def split_landed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantined) from one pass of classification, for jobs that need both."""
     c = classify_lines(lines)
-    records = c.filter(F.col("kind") == "record").select(*record_fields(F.col("fields")))
-    bad = c.filter(F.col("kind") == "bad").select(
-        *[x for x in ("file_name", "line_no") if x in lines.columns], "value",
-        bad_reason(F.col("fields")).alias("reason"))
+    records = rows_of_kind(c, ["record"], record_fields(F.col("fields")))
+    bad = rows_of_kind(c, ["bad"], [F.col(x) for x in ("file_name", "line_no") if x in lines.columns]
+                       + [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
     return records, bad
 
 
@@ -120,8 +121,7 @@ def landing_lag_report(lines: DataFrame) -> DataFrame:
     """Per landed file: latest flight date among its records and days until it landed."""
     c = classify_lines(lines)
     landed = c.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    recs = (c.filter(F.col("kind") == "record")
-            .select("file_name", *record_fields(F.col("fields")))
+    recs = (rows_of_kind(c, ["record"], [F.col("file_name"), *record_fields(F.col("fields"))])
             .select("file_name", flight_date().alias("d"))
             .filter(F.col("d").isNotNull())
             .groupBy("file_name").agg(F.max("d").alias("last_flight"), F.count(F.lit(1)).alias("dated_records")))

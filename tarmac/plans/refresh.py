@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.functions.lines import bad_reason, record_fields
+from tarmac.functions.lines import bad_reason, record_fields, rows_of_kind
 from tarmac.operators import landing, reports as R
 from tarmac.plans.publishing import PUBLISHED, publish_results
 from tarmac.plans.reports import REPORT_TABLES
@@ -23,10 +23,9 @@ def nightly_refresh(spark: SparkSession, drop_dir: str, work: str, archive: str
     """Run one refresh over ``drop_dir``; ``work`` keeps the landing area, results and collections."""
     land_new_files(spark, drop_dir, f"{work}/landed", f"{work}/landing-checkpoint", archive)
     classified = landing.classify_lines(read_landed(spark, f"{work}/landed"))
-    (classified.filter(F.col("kind") == "bad")
-     .select("value", bad_reason(F.col("fields")).alias("reason"))
+    (rows_of_kind(classified, ["bad"], [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
      .write.mode("overwrite").parquet(f"{work}/quarantine"))
-    records = classified.filter(F.col("kind") == "record").select(*record_fields(F.col("fields")))
+    records = rows_of_kind(classified, ["record"], record_fields(F.col("fields")))
     stacked = R.stacked_reports(records, PUBLISHED)
     stacked.write.mode("overwrite").parquet(f"{work}/staged")
     staged = spark.read.parquet(f"{work}/staged")

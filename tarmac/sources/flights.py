@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.functions.lines import line_kind, record_fields, split_fields, strip_cr
+from tarmac.functions.lines import line_kind, record_fields, rows_of_kind, split_fields, strip_cr
 
 
 def read_flights(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -22,8 +22,8 @@ def read_flights(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     lines = text.select(strip_cr("value").alias("line"))
     lines = lines.select("line", split_fields(F.col("line")).alias("fields"))
     kind = line_kind(F.col("line"), F.col("fields"))
-    lines = lines.select("line", "fields", kind.alias("kind")).filter(F.col("kind") != "blank")
+    lines = lines.select("line", "fields", kind.alias("kind"))
     if strict:
-        message = F.concat(F.lit("malformed flight record: "), F.col("line"))
-        lines = lines.filter(F.when(F.col("kind") == "bad", F.raise_error(message)).otherwise(F.lit(True)))
-    return lines.select(*record_fields(F.col("fields")))
+        lines = lines.select("line", "fields", F.when(F.col("kind") == "bad", F.raise_error(
+            F.concat(F.lit("malformed flight record: "), F.col("line")))).otherwise(F.col("kind")).alias("kind"))
+    return rows_of_kind(lines, ["header", "bad", "record"], record_fields(F.col("fields")))

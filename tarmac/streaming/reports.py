@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import reports as R
 from tarmac.operators.landing import classify_lines
-from tarmac.functions.lines import bad_reason, record_fields
+from tarmac.functions.lines import bad_reason, record_fields, rows_of_kind
 from tarmac.sources.results import write_result
 from tarmac.sources.store import merge_into_store, merged_tokens, read_store
 
@@ -42,11 +42,11 @@ def process_lines(spark: SparkSession, lines: DataFrame, token: str, work: str,
     """Quarantine, aggregate and merge one batch of lines, then publish the results."""
     classified = classify_lines(lines).persist()
     try:
-        bad = classified.filter(F.col("kind") == "bad")
-        bad.select("value", bad_reason(F.col("fields")).alias("reason")).write.mode("overwrite").json(
+        bad = rows_of_kind(classified, ["bad"], [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
+        bad.write.mode("overwrite").json(
             f"{work}/quarantine/batch={token}")
         if merged_tokens(spark, f"{work}/store").filter(F.col("token") == token).limit(1).count() == 0:
-            records = classified.filter(F.col("kind") == "record").select(*record_fields(F.col("fields")))
+            records = rows_of_kind(classified, ["record"], record_fields(F.col("fields")))
             partials = R.partial_delays(records, reports)
             merge_into_store(spark, f"{work}/store", partials,
                              spark.createDataFrame([(token,)], "token string"))
