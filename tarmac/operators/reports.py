@@ -130,15 +130,15 @@ def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "
     rolled = [s.name for s in chosen if s.rollup]
     if not rolled:
         return sums.withColumn("label", F.lit(None).cast("string"))
-    # One more aggregation, over the (small) per-key sums: rolled reports lose their k1 key
-    # and keep its maximum as the label; the other reports pass through unchanged.  The label
-    # is the greatest of the distinct k1 values (an object hash aggregation), which avoids the
-    # sort that a text ``max`` would force on every row.
+    # One more aggregation, over the per-key sums (bounded by the number of keys, not of
+    # flights): rolled reports lose their k1 key and keep its greatest value as the label;
+    # the other reports pass through unchanged.  Selecting the rolled rows with a filter
+    # instead would be pushed below the first aggregation and scan the flights twice.
     is_rolled = F.col("report").isin(rolled)
     return (sums.groupBy("report", "airline", F.when(~is_rolled, F.col("k1")).alias("k1"), "k2")
             .agg(F.sum("delay_sum").cast("bigint").alias("delay_sum"),
                  F.sum("flights").cast("bigint").alias("flights"),
-                 F.array_max(F.collect_set(F.when(is_rolled, F.col("k1")))).alias("label")))
+                 F.max(F.when(is_rolled, F.col("k1"))).alias("label")))
 
 
 def _measure(kind: str) -> Column:
