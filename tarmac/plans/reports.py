@@ -185,6 +185,11 @@ _WEEKDAY_WHERE_COLS = ("year", "day_of_week", "arr_delay", "dep_delay", "carrier
                        "nas_delay", "security_delay", "late_aircraft_delay")
 
 ORIGIN_DELAY_SQL = _report_sql(_ORIGIN_KEYS, _DEPARTURE, _ORIGIN_WHERE)
+ORIGIN_DELAY_SUMS_SQL = (
+    "SELECT airline, origin, CAST(sum(m) AS BIGINT) AS delay_sum, count(*) AS flights,"
+    " CAST(sum(m) // count(*) AS INTEGER) AS delay FROM (\n"
+    f"  SELECT airline, {_TRIM.format(c='origin')} AS origin, CAST({_DEPARTURE} AS BIGINT) AS m"
+    f" FROM flights WHERE {_ORIGIN_WHERE}\n) GROUP BY airline, origin")
 ORIGIN_DELAY_CEILING_SQL = _report_sql(_ORIGIN_KEYS, _DEPARTURE, _ORIGIN_WHERE, mean="ceil")
 MONTHLY_DELAY_SQL = _report_sql([("airline", "airline"), ("month", _name("month", _MONTHS, 12))], _COMPOSITE,
                                 _kept("year", "day_of_month", "destination"))

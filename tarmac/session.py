@@ -18,21 +18,17 @@ _CONF = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's staged data."""
-    root = spark.conf.get(_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {_CONF} to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="tarmac-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {_CONF} to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="tarmac-")
+        spark.conf.set(_CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
