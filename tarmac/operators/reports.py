@@ -193,6 +193,22 @@ def stacked_reports(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str =
     return finish_delays(partial_delays(flights, reports, cancel_col, aligned), rounding)
 
 
+def project_keys(flights: DataFrame, report: str, cancel_col: str = "cancellation_code",
+                 aligned: bool = False) -> DataFrame:
+    """The rows one report counts, projected to its key columns and its per-flight ``measure``."""
+    spec = report_specs(cancel_col, aligned)[report]
+    keys = [spec.airline().alias("airline")]
+    for fn, name in zip((spec.k1, spec.k2), spec.columns[1:]):
+        if fn is not None:
+            keys.append(fn().alias(name))
+    return flights.filter(counted(list(spec.required), cancel_col)).select(*keys, _measure(spec.measure).alias("measure"))
+
+
+def order_result(result: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """A result in key order (byte order of the text keys), airline first."""
+    return result.orderBy(*(keys or [c for c in result.columns if c != "delay"]))
+
+
 def report_columns(report: str) -> list[str]:
     """Key column names of one report, airline first."""
     return list(report_specs()[report].columns)

@@ -96,3 +96,11 @@ def test_declared_variants_differ_as_documented(edge_flights):
     declared = rows(R.delay_report(edge_flights, "weekday", cancel_col="cancelled", aligned=True))
     # Flight 1 scores 50 with all five causes, flight 2 scores 3; flights 3 and 4 are dropped by their flag.
     assert ("XA", "Monday", 26) in declared and not any(r[1] == "Friday" for r in declared)
+
+
+def test_projected_keys_and_measures(edge_flights):
+    rows = [tuple(r) for r in R.project_keys(edge_flights, "origin").collect()]
+    assert ("XA", "AAA", 10) in rows and len(rows) == 7
+    assert R.project_keys(edge_flights, "airline").columns == ["airline", "measure"]
+    ordered = R.order_result(R.delay_report(edge_flights, "route", ordered=False)).collect()
+    assert [tuple(r) for r in ordered] == EXPECTED["route"]
