@@ -101,6 +101,6 @@ def test_declared_variants_differ_as_documented(edge_flights):
 def test_projected_keys_and_measures(edge_flights):
     rows = [tuple(r) for r in R.project_keys(edge_flights, "origin").collect()]
     assert ("XA", "AAA", 10) in rows and len(rows) == 7
-    assert R.project_keys(edge_flights, "airline").columns == ["airline", "measure"]
+    assert R.project_keys(edge_flights, "airline").columns == ["airline", "year", "measure"]
     ordered = R.order_result(R.delay_report(edge_flights, "route", ordered=False)).collect()
     assert [tuple(r) for r in ordered] == EXPECTED["route"]
