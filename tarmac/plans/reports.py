@@ -185,6 +185,9 @@ _WEEKDAY_WHERE_COLS = ("year", "day_of_week", "arr_delay", "dep_delay", "carrier
                        "nas_delay", "security_delay", "late_aircraft_delay")
 
 ORIGIN_DELAY_SQL = _report_sql(_ORIGIN_KEYS, _DEPARTURE, _ORIGIN_WHERE)
+DELAY_TERMS_SQL = (
+    f"SELECT airline, origin, destination, year, month, CAST({_DEPARTURE} AS INTEGER) AS departure,"
+    f" CAST({_COMPOSITE} AS INTEGER) AS composite FROM flights WHERE {_kept('year')}")
 ORIGIN_DELAY_SUMS_SQL = (
     "SELECT airline, origin, CAST(sum(m) AS BIGINT) AS delay_sum, count(*) AS flights,"
     " CAST(sum(m) // count(*) AS INTEGER) AS delay FROM (\n"
