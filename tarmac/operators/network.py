@@ -8,7 +8,7 @@ under ``work`` so that lineage stays short and a lost executor only repeats one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 
 _BITS = 20          # airport and airline numbers must stay below 2^20
@@ -86,15 +86,16 @@ def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) ->
     """Fewest legs from each airport to every other airport reachable from it.
 
     Breadth-first search over all sources at once: round k joins the pairs first reached in
-    round k-1 with the edges and keeps the pairs not reached before.  It stops when a round
+    round k-1 with the edges and keeps the pairs not reached before.  Each round is one
+    written job whose row count is observed while writing; the search stops when a round
     reaches nothing new (at most the network's diameter rounds).
     """
     spark = routes.sparkSession
-    edges = (routes.select(F.col("origin").alias("mid"), F.col("destination").alias("dst"))
-             .filter(F.col("mid") != F.col("dst")).distinct())
+    (routes.select(F.col("origin").alias("mid"), F.col("destination").alias("dst"))
+     .filter(F.col("mid") != F.col("dst")).distinct().write.parquet(f"{work}/edges"))
+    edges = spark.read.parquet(f"{work}/edges")
     level_path = f"{work}/levels"
-    first = edges.select(F.col("mid").alias("src"), "dst")
-    first.write.parquet(f"{level_path}/legs=1")
+    edges.select(F.col("mid").alias("src"), "dst").write.parquet(f"{level_path}/legs=1")
     k = 1
     while k < max_rounds:
         frontier = spark.read.parquet(f"{level_path}/legs={k}")
@@ -103,8 +104,9 @@ def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) ->
                .select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
                .join(reached, ["src", "dst"], "left_anti"))
         k += 1
-        nxt.write.parquet(f"{level_path}/legs={k}")
-        if spark.read.parquet(f"{level_path}/legs={k}").limit(1).count() == 0:
+        seen = Observation(f"legs-{k}")
+        nxt.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{level_path}/legs={k}")
+        if seen.get["n"] == 0:
             break
     return (spark.read.parquet(level_path)
             .select(F.col("src").alias("origin"), F.col("dst").alias("destination"),
@@ -117,28 +119,33 @@ def route_network_components(routes: DataFrame, work: str, max_rounds: int = 100
 
     Minimum-label propagation with pointer jumping: each round every airport takes the
     smallest label among itself and its neighbours, then the label of its label.  Labels
-    only decrease and always name an airport of the same part, so the rounds stop when no
-    label changes.
+    only decrease and always name an airport of the same part.  Each round is one written
+    job that also counts, as it writes, the airports whose label changed; the rounds stop
+    when none did.
     """
     spark = routes.sparkSession
     pairs = routes.select(F.col("origin").alias("u"), F.col("destination").alias("v"))
-    edges = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     nodes = edges.select(F.col("u").alias("node")).distinct()
     path = f"{work}/labels-0"
     nodes.select("node", F.col("node").alias("label")).write.parquet(path)
     for r in range(1, max_rounds):
         labels = spark.read.parquet(path)
-        via_edges = edges.join(labels.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "label")
-        hooked = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
+        via_edges = (edges.join(labels.withColumnRenamed("node", "v"), "v")
+                     .select(F.col("u").alias("node"), "label", F.lit(None).cast("string").alias("old")))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        hooked = (own.unionByName(via_edges).groupBy("node")
+                  .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("jump", "label")).alias("label")))
+                  .select("node", F.least(F.col("label"), F.coalesce("jump", "label")).alias("label"), "old"))
+        changed = Observation(f"labels-{r}")
         new_path = f"{work}/labels-{r}"
-        jumped.write.parquet(new_path)
-        changed = (spark.read.parquet(new_path).join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
+        (jumped.observe(changed, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("n"))
+         .select("node", "label").write.parquet(new_path))
         path = new_path
-        if changed == 0:
+        if changed.get["n"] == 0:
             break
     return (spark.read.parquet(path).select(F.col("node").alias("airport"), F.col("label").alias("component"))
             .orderBy("airport"))
