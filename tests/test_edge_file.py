@@ -104,3 +104,12 @@ def test_projected_keys_and_measures(edge_flights):
     assert R.project_keys(edge_flights, "airline").columns == ["airline", "year", "measure"]
     ordered = R.order_result(R.delay_report(edge_flights, "route", ordered=False)).collect()
     assert [tuple(r) for r in ordered] == EXPECTED["route"]
+
+
+def test_row_filters_one_at_a_time(edge_flights):
+    from tarmac.operators.cleaning import drop_cancelled, drop_headers, require_fields
+    no_headers = drop_headers(edge_flights)
+    assert no_headers.count() == 9
+    assert require_fields(no_headers, ["destination"]).count() == 8
+    assert drop_cancelled(no_headers).count() == 8
+    assert drop_cancelled(no_headers, cancel_col="cancelled").count() == 7
