@@ -40,15 +40,6 @@ def flight_records(lines: DataFrame, keep=("file_name", "line_no")) -> DataFrame
     return rows_of_kind(c, ["record"], [F.col(k) for k in keep] + record_fields(F.col("fields")))
 
 
-def split_landed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantined) from one pass of classification, for jobs that need both."""
-    c = classify_lines(lines)
-    records = rows_of_kind(c, ["record"], record_fields(F.col("fields")))
-    bad = rows_of_kind(c, ["bad"], [F.col(x) for x in ("file_name", "line_no") if x in lines.columns]
-                       + [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
-    return records, bad
-
-
 def ingest_quality_report(lines: DataFrame) -> DataFrame:
     """Per landed file: its landing time and line counts by kind."""
     c = classify_lines(lines)

@@ -14,7 +14,7 @@ from tarmac.plans.reports import (
 )
 from tarmac.session import run_folder, stage
 from tarmac.sources.collections import publish_collections as publish, read_collection
-from tarmac.sources.results import RESULT_KEYS, read_result
+from tarmac.sources.results import RESULT_KEYS, read_result, write_result
 from tarmac.sources.tables import read_table
 from tarmac.schema import result_schema
 
@@ -90,9 +90,7 @@ def export_clustered_by_airline(spark: SparkSession, sf_dir: str, files: int = 7
     keys = ["airline", "origin"]
     result = stage(R.delay_report(read_table(spark, sf_dir, "flights"), "origin", ordered=False), f"{out}/staged")
     placed = layout.cluster_by_airline(result, files, keys)
-    placed.write.mode("errorifexists").options(header="false", escape='"', emptyValue="",
-                                               ignoreLeadingWhiteSpace="false",
-                                               ignoreTrailingWhiteSpace="false").csv(f"{out}/export")
+    write_result(placed, f"{out}/export", presorted=True)
     # The same hash placement numbers the files: part-0000k holds partition k.
     numbered = placed.withColumn("file_no", F.spark_partition_id())
     return numbered.select(*keys, "delay", "file_no").orderBy("file_no", *keys)

@@ -13,7 +13,9 @@ from tarmac.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def flights(spark, data_dir):
-    return read_table(spark, f"{data_dir}/sf0.01", "flights").cache()
+    df = read_table(spark, f"{data_dir}/sf0.01", "flights").cache()
+    yield df
+    df.unpersist()
 
 
 def bag(df):

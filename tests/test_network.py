@@ -11,7 +11,9 @@ from tarmac.sources.tables import read_table
 @pytest.fixture(scope="module")
 def routes(spark, data_dir):
     flights = read_table(spark, f"{data_dir}/sf0.001", "flights")
-    return R.delay_report(flights, "route").cache()
+    df = R.delay_report(flights, "route").cache()
+    yield df
+    df.unpersist()
 
 
 def test_two_leg_matches_brute_force(routes):
