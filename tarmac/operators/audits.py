@@ -48,14 +48,31 @@ def cancellation_audit(flights: DataFrame) -> DataFrame:
 
 
 def repeated_record_audit(flights: DataFrame) -> DataFrame:
-    """Per airline: rows, distinct rows (all 29 fields equal) and the extra copies.
+    """Per airline: rows, distinct rows (all 29 fields equal, null equal to null) and extra copies.
 
-    Copies are counted by grouping on all fields; map-side partial aggregation collapses a
-    hot group of copies inside each task before anything is shuffled.
+    Grouping on all 29 fields would shuffle every row whole.  Instead each row is reduced to
+    a fingerprint (two independent 64-bit hashes of all fields) and rows are first counted
+    per (airline, fingerprint), shuffling only the fingerprints (with map-side partial
+    counts, so a hot group of copies collapses inside each task).  A fingerprint seen once
+    is one distinct row for certain, since equal rows hash alike; only rows whose
+    fingerprint repeats (the copies, plus any hash collision) are then grouped exactly on
+    all fields.  The result is exact.
     """
-    copies = flights.groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    return (copies.groupBy("airline")
-            .agg(F.sum("n").cast("bigint").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    cols = [F.col(c) for c in FLIGHT_FIELDS]
+    fp = flights.select("*", F.xxhash64(*cols).alias("_h1"),
+                        F.xxhash64(F.lit("tarmac"), *cols).alias("_h2"))
+    per_print = fp.groupBy("airline", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
+    singles = (per_print.groupBy("airline")
+               .agg(F.sum("n").alias("total_rows"),
+                    F.count(F.when(F.col("n") == 1, 1)).alias("single_rows")))
+    repeated = per_print.filter(F.col("n") > 1).select("airline", "_h1", "_h2")
+    exact = (fp.join(repeated, ["airline", "_h1", "_h2"], "left_semi")
+             .groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("airline").agg(F.count(F.lit(1)).alias("repeated_distinct")))
+    return (singles.join(exact, singles["airline"].eqNullSafe(exact["airline"]), "left")
+            .select(singles["airline"], F.col("total_rows").cast("bigint").alias("total_rows"),
+                    (F.col("single_rows") + F.coalesce(F.col("repeated_distinct"), F.lit(0)))
+                    .cast("bigint").alias("distinct_rows"))
             .withColumn("extra_copies", F.col("total_rows") - F.col("distinct_rows"))
             .orderBy("airline"))
 
