@@ -78,8 +78,7 @@ def two_leg_best_connection(routes: DataFrame) -> DataFrame:
             .join(names.select(F.col("n").alias("a"), F.col("code").alias("origin")), "a")
             .join(names.select(F.col("n").alias("c"), F.col("code").alias("destination")), "c")
             .join(names.select(F.col("n").alias("b"), F.col("code").alias("via")), "b")
-            .select("airline", "origin", "destination", "via", "total_delay")
-            .orderBy("airline", "origin", "destination"))
+            .select("airline", "origin", "destination", "via", "total_delay"))
 
 
 def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) -> DataFrame:
@@ -110,8 +109,7 @@ def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) ->
             break
     return (spark.read.parquet(level_path)
             .select(F.col("src").alias("origin"), F.col("dst").alias("destination"),
-                    F.col("legs").cast("int").alias("legs"))
-            .orderBy("origin", "destination"))
+                    F.col("legs").cast("int").alias("legs")))
 
 
 def route_network_components(routes: DataFrame, work: str, max_rounds: int = 100_000) -> DataFrame:
