@@ -1,0 +1,43 @@
+"""The keyed store of partial aggregates: file-by-file merges, replays and re-drops."""
+
+import datetime as dt
+
+from tarmac.plans.landing import merge_landed_files, stored_origin_delays
+from tarmac.sources import store
+
+from edge_cases import EDGE_LINES
+
+
+def lines_df(spark, files):
+    # Made-up dropped files: name -> lines.
+    ts = dt.datetime(2008, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(name, i + 1, ts, v) for name, values in files.items() for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, landed_at timestamp, value string")
+
+
+def test_merges_skip_files_already_merged_and_count_redrops(spark, tmp_dir):
+    path, quarantine = f"{tmp_dir}/store", f"{tmp_dir}/quarantine"
+    first = {"a.csv": EDGE_LINES[:6]}
+    both = {"a.csv": EDGE_LINES[:6], "b.csv": EDGE_LINES[6:]}
+    assert merge_landed_files(spark, lines_df(spark, first), path, quarantine) == 1
+    after_first = {(r.airline, r.origin): (r.delay_sum, r.flights) for r in stored_origin_delays(spark, path).collect()}
+    assert after_first == {("XA", "AAA"): (11, 3)}
+    assert merge_landed_files(spark, lines_df(spark, both), path, quarantine) == 2
+    assert merge_landed_files(spark, lines_df(spark, both), path, quarantine) == 2   # replay: no new version
+    got = {(r.airline, r.origin): (r.delay_sum, r.flights, r.delay) for r in stored_origin_delays(spark, path).collect()}
+    assert got == {("XA", "AAA"): (11, 3, 3), ("XB", "BBB"): (-7, 2, -3), ("XC", "CCC"): (7, 2, 3)}
+    again = {"a-copy.csv": EDGE_LINES[:6]}
+    assert merge_landed_files(spark, lines_df(spark, again), path, quarantine) == 3
+    redropped = {(r.airline, r.origin): r.flights for r in stored_origin_delays(spark, path).collect()}
+    assert redropped[("XA", "AAA")] == 6
+    assert sorted(r.token for r in store.merged_tokens(spark, path).collect()) == ["a-copy.csv", "a.csv", "b.csv"]
+
+
+def test_an_unfinished_merge_is_ignored(spark, tmp_dir):
+    path, quarantine = f"{tmp_dir}/store", f"{tmp_dir}/quarantine"
+    merge_landed_files(spark, lines_df(spark, {"a.csv": EDGE_LINES[:6]}), path, quarantine)
+    # A version written without its log rows (as if the job stopped in between) is not read.
+    spark.read.parquet(f"{path}/data/v=1").limit(0).write.parquet(f"{path}/data/v=2")
+    assert store.latest_version(spark, path) == 1
+    assert merge_landed_files(spark, lines_df(spark, {"b.csv": EDGE_LINES[6:]}), path, quarantine) == 2
+    assert len(stored_origin_delays(spark, path).collect()) == 3
