@@ -42,6 +42,8 @@ def test_landing_lands_every_line_once_across_restarts(spark, tmp_dir):
     land_new_files(spark, src, landed, ckpt, archive)
     got = Counter(r.value for r in read_landed(spark, landed).collect())
     assert got == all_lines()
+    archived = [f for _, _, files in os.walk(archive) for f in files]
+    assert "part1.csv" in archived
 
 
 def _batch_reports(spark):
