@@ -42,3 +42,11 @@ def test_no_python_evaluation_in_report_or_line_plans(spark, data_dir):
                landing.quarantine_flight_lines(lines), landing.repeated_file_audit(lines)):
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys):
+    from tarmac.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"origin_delay_report", "all_delay_reports", "landed_origin_delay", "route_chart"} <= set(jobs)
+    main(["delay_totals", f"{data_dir}/sf0.001", "--show", "1"])
+    assert "total_delay" in capsys.readouterr().out
