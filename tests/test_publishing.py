@@ -132,3 +132,11 @@ def test_route_documents_and_their_chart(spark):
     assert [c["label"] for c in payload["categories"]] == ["Å Air", "Zed Air ", None, "Zed Air "]
     text = serving.chart_from_documents(docs).collect()[0].payload
     assert '{"value":45}' in text and '{"value":1.5}' in text
+
+
+def test_delay_documents_carry_one_fixed_stamp(spark, data_dir):
+    from tarmac.plans import serving as jobs
+    docs = jobs.delay_documents(spark, f"{data_dir}/sf0.001", now="2009-01-01 00:00:00")
+    rows = docs.collect()
+    assert docs.columns == ["airline", "origin", "delay", "updated_at"]
+    assert len({r.updated_at for r in rows}) == 1 and all(isinstance(r.delay, float) for r in rows)
