@@ -140,3 +140,14 @@ def test_delay_documents_carry_one_fixed_stamp(spark, data_dir):
     rows = docs.collect()
     assert docs.columns == ["airline", "origin", "delay", "updated_at"]
     assert len({r.updated_at for r in rows}) == 1 and all(isinstance(r.delay, float) for r in rows)
+
+
+def test_loading_a_result_turns_bad_integers_and_empty_fields_into_nulls(spark, tmp_dir):
+    # A made-up saved result with a damaged delay and an empty key.
+    path = f"{tmp_dir}/hand"
+    import os
+    os.makedirs(path)
+    with open(f"{path}/part-00000.csv", "w", encoding="utf-8") as f:
+        f.write('XA,AAA,5\nXA,BBB,oops\n,CCC,7\n"X,Y",DDD,-1\n')
+    rows = {(r.airline, r.origin): r.delay for r in read_result(spark, path, "airline_dep_delay").collect()}
+    assert rows == {("XA", "AAA"): 5, ("XA", "BBB"): None, (None, "CCC"): 7, ("X,Y", "DDD"): -1}
