@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import mixing, packing, passages, quality, simhash, token_files, vectors
+from tarmac.llm import mixing, packing, passages, quality, simhash, token_files, toxicity, urls, vectors
 from tarmac.llm.shared import table
 from tarmac.session import run_folder
 
@@ -54,3 +54,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings at a cosine of at least 0.95."""
     return vectors.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
