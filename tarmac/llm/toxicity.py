@@ -30,7 +30,8 @@ KEPT = 400_000
 
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _TRIPLE = re.compile(r"(.)\1\1")
-_ENDS = re.compile(r"^[^\w$@!|(]*[$@!|(]*(?=[$@!|(]\w)|^[\W_]+(?=\w)|[\W_]+$")
+#: Symbols around a word, but for one look-alike right before it.
+_BEFORE, _AFTER = re.compile(r"[\W_]*?(?=[$@!|(]?\w)"), re.compile(r"[\W_]+$")
 
 
 def char_classes() -> np.ndarray:
@@ -135,7 +136,7 @@ class Features(dict):
         return found | {crc32(word.encode("utf-8", "surrogatepass")) % FEATURES}
 
     def __missing__(self, word: str) -> frozenset[int]:
-        core = _ENDS.sub("", word.lower())
+        core = _BEFORE.sub("", _AFTER.sub("", word.lower()), count=1)
         plain = core.isalpha() and not _TRIPLE.search(core)
         disguised = not plain and any(c.isalpha() for c in core)
         found = frozenset().union(*map(self.of_word, self.restorer.restore(core) if disguised else [core]))
