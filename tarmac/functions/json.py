@@ -9,9 +9,12 @@ def rows_to_json(df: DataFrame, column: str = "json") -> DataFrame:
 
 
 def json_number(col: Column | str) -> Column:
-    """A double as JSON number text: integral values without a fraction, null as ``null``."""
+    """A double as JSON number text: whole values without a fraction, null and non-numbers as ``null``."""
     c = F.col(col) if isinstance(col, str) else col
-    integral = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return (F.when(c.isNull() | F.isnan(c), F.lit("null"))
+    # Doubles from 2**53 up are all whole, and may be beyond 64-bit integers.
+    large = F.abs(c) >= F.lit(2.0 ** 53)
+    integral = c == F.floor(c)
+    return (F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit("null"))
+             .when(large, F.format_string("%.0f", c))
              .when(integral, c.cast("bigint").cast("string"))
              .otherwise(c.cast("string")))

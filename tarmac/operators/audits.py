@@ -65,8 +65,8 @@ def repeated_record_audit(flights: DataFrame) -> DataFrame:
     singles = (per_print.groupBy("airline")
                .agg(F.sum("n").alias("total_rows"),
                     F.count(F.when(F.col("n") == 1, 1)).alias("single_rows")))
-    repeated = per_print.filter(F.col("n") > 1).select("airline", "_h1", "_h2")
-    exact = (fp.join(repeated, ["airline", "_h1", "_h2"], "left_semi")
+    repeated = per_print.filter(F.col("n") > 1).select("_h1", "_h2")
+    exact = (fp.join(repeated, ["_h1", "_h2"], "left_semi")
              .groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
              .groupBy("airline").agg(F.count(F.lit(1)).alias("repeated_distinct")))
     return (singles.join(exact, singles["airline"].eqNullSafe(exact["airline"]), "left")

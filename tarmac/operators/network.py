@@ -8,6 +8,8 @@ under ``work`` so that lineage stays short and a lost executor only repeats one
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 
@@ -81,7 +83,7 @@ def two_leg_best_connection(routes: DataFrame) -> DataFrame:
             .select("airline", "origin", "destination", "via", "total_delay"))
 
 
-def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) -> DataFrame:
+def airport_min_legs(routes: DataFrame, work: str) -> DataFrame:
     """Fewest legs from each airport to every other airport reachable from it.
 
     Breadth-first search over all sources at once: round k joins the pairs first reached in
@@ -96,7 +98,7 @@ def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) ->
     level_path = f"{work}/levels"
     edges.select(F.col("mid").alias("src"), "dst").write.parquet(f"{level_path}/legs=1")
     k = 1
-    while k < max_rounds:
+    while True:
         frontier = spark.read.parquet(f"{level_path}/legs={k}")
         reached = spark.read.parquet(level_path).select("src", "dst")
         nxt = (frontier.select("src", F.col("dst").alias("mid")).join(edges, "mid")
@@ -112,7 +114,7 @@ def airport_min_legs(routes: DataFrame, work: str, max_rounds: int = 100_000) ->
                     F.col("legs").cast("int").alias("legs")))
 
 
-def route_network_components(routes: DataFrame, work: str, max_rounds: int = 100_000) -> DataFrame:
+def route_network_components(routes: DataFrame, work: str) -> DataFrame:
     """Connected parts of the undirected route network, labelled by their smallest airport.
 
     Minimum-label propagation with pointer jumping: each round every airport takes the
@@ -128,7 +130,7 @@ def route_network_components(routes: DataFrame, work: str, max_rounds: int = 100
     nodes = edges.select(F.col("u").alias("node")).distinct()
     path = f"{work}/labels-0"
     nodes.select("node", F.col("node").alias("label")).write.parquet(path)
-    for r in range(1, max_rounds):
+    for r in itertools.count(1):
         labels = spark.read.parquet(path)
         via_edges = (edges.join(labels.withColumnRenamed("node", "v"), "v")
                      .select(F.col("u").alias("node"), "label", F.lit(None).cast("string").alias("old")))

@@ -9,12 +9,14 @@ saved and returned.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.operators import reports as R
 from tarmac.session import run_folder, stage_sorted
-from tarmac.sources.results import write_result
+from tarmac.sources.flights import read_flights
+from tarmac.sources.results import read_result, write_result
 from tarmac.sources.tables import read_table
 
 # Result file names of the six reports, as the publisher loads them.
@@ -80,8 +82,9 @@ def delay_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.delay_totals(read_table(spark, sf_dir, "flights"))
 
 
-def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES, presorted: bool = False) -> dict[str, str]:
-    """Save each report of a staged stacked result to ``<out>/<table>`` as headerless CSV.
+def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES, presorted: bool = False,
+                 header: bool = False) -> dict[str, str]:
+    """Save each report of a staged stacked result to ``<out>/<table>`` as CSV, without a header unless asked for.
 
     With ``presorted`` the stacked rows are already globally sorted by report and keys, so
     each report's rows keep their order across part files and are written without a sort.
@@ -93,7 +96,7 @@ def save_stacked(staged: DataFrame, out: str, reports=R.REPORT_NAMES, presorted:
 
     def save(report: str) -> None:
         write_result(R.unstack(staged, report, ordered=False), paths[report], R.report_columns(report),
-                     presorted=presorted)
+                     presorted=presorted, header=header)
 
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
         list(pool.map(save, reports))
@@ -114,6 +117,23 @@ def all_delay_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_all_reports(spark, "all_delay_reports", R.stacked_reports(flights))
 
 
+def reports_from_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Run the six reports on the flight files in ``source`` and save each under ``output``, with a header row.
+
+    Returns the saved results read back, stacked as in ``all_delay_reports``.  A result that exists already makes the
+    job fail and stays as it was.
+    """
+    staged = stage_sorted(R.stacked_reports(read_flights(spark, source)), ["report", "airline", "k1", "k2"])
+    save_stacked(staged, output, presorted=True, header=True)
+    stacked = []
+    for report, table in REPORT_TABLES.items():
+        saved = read_result(spark, f"{output}/{table}", table, header=True)
+        k1, k2 = [*saved.columns[1:-1], None][:2]
+        stacked.append(saved.select(F.lit(report).alias("report"), "airline", F.col(k1).alias("k1"),
+                                    (F.col(k2) if k2 else F.lit(None).cast("string")).alias("k2"), "delay"))
+    return reduce(DataFrame.unionByName, stacked)
+
+
 def origin_delay_ceiling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Origin delay result with the mean rounded up instead of truncated."""
     flights = read_table(spark, sf_dir, "flights")

@@ -20,6 +20,7 @@ RESULT_KEYS = {
     "weekly_dep_delay": ("airline", "week"),
     "avg_flight_delay": ("airline", "origin", "destination"),
     "airline_year_delay": ("airline", "year"),
+    "airline_year_by_year_delay": ("airline", "year"),
 }
 
 _CSV_OPTIONS = {
@@ -33,8 +34,8 @@ _CSV_OPTIONS = {
 
 
 def write_result(df: DataFrame, path: str, order_by: list[str] | None = None,
-                 mode: str = "errorifexists", presorted: bool = False) -> None:
-    """Save a result as headerless CSV in key order; by default fails if ``path`` exists.
+                 mode: str = "errorifexists", presorted: bool = False, header: bool = False) -> None:
+    """Save a result as CSV in key order, without a header unless asked for; by default fails if ``path`` exists.
 
     ``presorted=True`` writes ``df`` as it is partitioned and ordered (for a result that is
     already globally sorted, part files then follow key order).  ``mode="overwrite"`` is for
@@ -42,11 +43,12 @@ def write_result(df: DataFrame, path: str, order_by: list[str] | None = None,
     """
     keys = order_by if order_by is not None else [c for c in df.columns if c != "delay"]
     out = df.orderBy(*keys) if keys and not presorted else df
-    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_CSV_OPTIONS | {"header": str(header).lower()}).csv(path)
 
 
-def read_result(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_result(spark: SparkSession, path: str, table: str, header: bool = False) -> DataFrame:
     """Load a saved result (all part files) with its declared names and types."""
     schema = result_schema(*RESULT_KEYS[table])
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "PERMISSIVE")
+    options = _CSV_OPTIONS | {"header": str(header).lower()}
+    return (spark.read.schema(schema).options(**options).option("mode", "PERMISSIVE")
             .csv(path))

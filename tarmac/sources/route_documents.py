@@ -11,6 +11,9 @@ ROUTE_DOC_FIELDS = [
     "Airline Name",
 ]
 
+# Spark's casts also take words such as ``Infinity`` and suffixes such as ``45d``.
+_JSON_NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+
 _BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ROUTE_DOC_FIELDS]
                             + [T.StructField("delay", T.StringType())])
 
@@ -23,5 +26,6 @@ def read_route_documents(route_docs: DataFrame) -> DataFrame:
     """
     body = F.from_json("body", _BODY_SCHEMA)
     parsed = route_docs.select("doc_id", body.alias("b"))
+    delay = F.trim(F.col("b.delay"))
     return parsed.select("doc_id", *[F.col("b").getField(f).alias(f) for f in ROUTE_DOC_FIELDS],
-                         F.trim(F.col("b.delay")).try_cast("double").alias("delay"))
+                         F.when(delay.rlike(_JSON_NUMBER), delay.try_cast("double")).alias("delay"))

@@ -21,6 +21,10 @@ from tarmac.functions.lines import strip_cr
 ROLL_LINES = 50_000_000
 ROLL_BYTES = 256 * 1024 * 1024
 
+# Files moved into a watched folder keep their old modification times.  Spark ignores files much
+# older than the newest one seen; this age is beyond any real delay, so that none is ignored.
+MAX_FILE_AGE = "36500d"
+
 
 def roll_records(mean_line_bytes: int = 128) -> int:
     """Lines per landed file so that a file stays near the byte limit."""
@@ -34,7 +38,7 @@ def watch_directory(spark: SparkSession, source: str, archive: str | None = None
     ``whole_files=True`` reads each file whole and splits it into lines here, keeping a
     leading byte-order mark that the line reader would drop.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if whole_files:
         reader = reader.option("wholetext", "true")
     if archive:

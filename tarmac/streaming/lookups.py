@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tarmac.streaming.landing import MAX_FILE_AGE
+
 
 def answer_lookups(spark: SparkSession, requests_dir: str, schema: StructType, answers: DataFrame,
                    sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the lookup stream; ``answers`` has one row per airline (airline, origin, delay)."""
-    requests = spark.readStream.schema(schema).parquet(requests_dir)
+    requests = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(requests_dir)
     out = (requests.join(answers, requests["airlineid"] == answers["airline"], "inner")
            .select("request_id", "airlineid", "origin", "delay"))
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint)

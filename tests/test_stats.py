@@ -74,9 +74,9 @@ def test_model_beats_the_mean_on_held_out_flights(spark):
             month = str(1 + i % 12)
             base = {"AA": 5, "BB": 25, "CC": -3}[airline] + (10 if month in ("12", "1") else 0)
             dep = int(base + rng.normal(0, 3))
-            rows.append((year, month, "1", "1", airline, str(dep), "OOO", "DDD", ""))
+            rows.append((year, month, "1", "1", airline, str(dep), "OOO", "DDD", "", str(i)))
     df = spark.createDataFrame(rows, ["year", "month", "day_of_month", "day_of_week", "airline", "dep_delay",
-                                      "origin", "destination", "cancellation_code"])
+                                      "origin", "destination", "cancellation_code", "flight_num"])
     examples = model.delay_examples(df)
     train, test = model.split_by_latest_year(examples)
     scored = model.score_flights(model.fit_delay_model(train), test).collect()
