@@ -54,8 +54,9 @@ def test_knock_on(flights):
     days = [{"day_of_month": str(d), "arr_delay": str(x)} for d, x in ((1, 10), (1, 30), (2, 40), (3, 0), (31, 5))]
     onward = [{"origin": "BBB", "destination": "CCC", "arr_delay": "NA", "day_of_month": str(d), "dep_delay": str(y)}
               for d, y in ((1, 2), (2, 4), (3, 0))]
-    bad = {"month": "2", "day_of_month": "30"}
-    assert [tuple(r) for r in P.knock_on(flights(*days, *onward, bad)).collect()] == [("AAA", "BBB", 3, 1.0)]
+    others = [{"month": "2", "day_of_month": "30"}, {"origin": "DDD", "destination": "BBB"}]
+    assert sorted(tuple(r) for r in P.knock_on(flights(*days, *onward, *others)).collect()) == [
+        ("AAA", "BBB", 3, 1.0), ("DDD", "BBB", 1, None)]
 
 
 def test_unanswered(spark):
