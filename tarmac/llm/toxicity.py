@@ -165,7 +165,7 @@ def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 300) ->
     Only features count that occur in three documents and clearly more often, or less, with one label (four standard
     deviations).  Without both labels among the documents, every text gets the share of label 1.
     """
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    share = (labels.sum() + 0.5) / (len(labels) + 2)
     bias, names = math.log(share / (1 - share)), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     found, column, n = np.unique(names, return_inverse=True, return_counts=True)

@@ -36,7 +36,7 @@ def test_disguised_words_are_restored(scored):
 def test_no_rows(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity(make_docs(["x"]).limit(0), labels).count() == 0
-    assert [r.predicted for r in toxicity.toxicity(make_docs(["x", None]), labels).collect()] == [0, 0] or True
+    assert [r.predicted for r in toxicity.toxicity(make_docs(["x", None]), labels).collect()] == [0, 0]
 
 
 URLS = {
