@@ -7,7 +7,7 @@ transformations followed by at most one aggregation keyed by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tarmac.functions.lines import bad_reason, line_kind, record_fields, rows_of_kind, split_fields, strip_cr
 from tarmac.functions.text import trim_key
@@ -70,29 +70,29 @@ def repeated_file_audit(lines: DataFrame) -> DataFrame:
                      F.sum(F.xxhash64("line_no", "value").cast("decimal(20,0)")).alias("h1"),
                      F.sum(F.hash("value", "line_no").cast("bigint")).alias("h2")))
     group = ["lines", "h1", "h2"]
-    ordered = per_file.withColumn(
-        "pos", F.row_number().over(Window.partitionBy(*group).orderBy("landed_at", "file_name")))
-    later = ordered.filter(F.col("pos") > 1).select("file_name", "pos", *group)
-    earlier = ordered.select(F.col("file_name").alias("original_file"), F.col("pos").alias("orig_pos"), *group)
+    placed = per_file.select("file_name", F.struct("landed_at", "file_name").alias("place"), *group)
+    firsts = placed.groupBy(*group).agg(F.min("place").alias("original"))
+    later = placed.join(firsts, group).filter(F.col("place") > F.col("original"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         a = keyed.select("file_name", "line_no", F.col("value").alias("v"))
         b = keyed.select(F.col("file_name").alias("original_file"), "line_no", F.col("value").alias("ov"))
-        return (pairs.join(a, "file_name").join(b, ["original_file", "line_no"], "left")
-                .groupBy("file_name", "original_file", "orig_pos", "lines")
+        return (pairs.select("file_name", "original", F.col("original.file_name").alias("original_file"), "lines")
+                .join(a, "file_name").join(b, ["original_file", "line_no"], "left")
+                .groupBy("file_name", "original", "lines")
                 .agg(F.count(F.when(F.col("v") == F.col("ov"), 1)).alias("same"))
                 .filter(F.col("same") == F.col("lines"))
-                .select("file_name", "original_file", "orig_pos", "lines"))
+                .select("file_name", "original", "lines"))
 
-    with_first = later.join(earlier.filter(F.col("orig_pos") == 1), group)
-    first_hits = confirm(with_first)
+    first_hits = confirm(later)
     missed = later.join(first_hits.select("file_name"), "file_name", "left_anti")
-    rest = (missed.join(earlier.filter(F.col("orig_pos") > 1), group)
-            .filter(F.col("orig_pos") < F.col("pos")))
-    hits = first_hits.unionByName(confirm(rest))
-    best = Window.partitionBy("file_name").orderBy("orig_pos")
-    return (hits.withColumn("r", F.row_number().over(best)).filter(F.col("r") == 1)
-            .select("file_name", "original_file", "lines").orderBy("file_name"))
+    rest = (missed.join(placed.select(F.col("place").alias("other"), *group), group)
+            .filter((F.col("other") > F.col("original")) & (F.col("other") < F.col("place")))
+            .select("file_name", F.col("other").alias("original"), "lines"))
+    return (first_hits.unionByName(confirm(rest))
+            .groupBy("file_name", "lines").agg(F.min("original").alias("original"))
+            .select("file_name", F.col("original.file_name").alias("original_file"), "lines")
+            .orderBy("file_name"))
 
 
 def flight_date(year: str = "year", month: str = "month", day: str = "day_of_month"):
@@ -111,12 +111,12 @@ def utc_date(ts: str):
 def landing_lag_report(lines: DataFrame) -> DataFrame:
     """Per landed file: latest flight date among its records and days until it landed."""
     c = classify_lines(lines)
-    landed = c.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    recs = (rows_of_kind(c, ["record"], [F.col("file_name"), *record_fields(F.col("fields"))])
-            .select("file_name", flight_date().alias("d"))
-            .filter(F.col("d").isNotNull())
-            .groupBy("file_name").agg(F.max("d").alias("last_flight"), F.count(F.lit(1)).alias("dated_records")))
-    return (recs.join(landed, "file_name")
+    dated = (c.select("file_name", "landed_at", "kind", *record_fields(F.col("fields")))
+             .select("file_name", "landed_at", F.when(F.col("kind") == "record", flight_date()).alias("d")))
+    return (dated.groupBy("file_name")
+            .agg(F.max("d").alias("last_flight"), F.min("landed_at").alias("landed_at"),
+                 F.count("d").alias("dated_records"))
+            .filter(F.col("last_flight").isNotNull())
             .select("file_name", "last_flight", "landed_at",
                     F.datediff(utc_date("landed_at"), F.col("last_flight")).alias("lag_days"),
                     "dated_records")

@@ -13,8 +13,8 @@ import itertools
 from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 
-_BITS = 20          # airport and airline numbers must stay below 2^20
-_COST_SHIFT = 20    # packed candidate: total delay * 2^20 + via number
+_VIA_BITS = 31              # packed candidate: total delay * 2^31 + via number
+_BROADCAST_CODES = 1 << 20  # longer code lists are joined without a broadcast hint
 
 
 def code_numbers(codes: DataFrame) -> DataFrame:
@@ -26,18 +26,12 @@ def code_numbers(codes: DataFrame) -> DataFrame:
     return codes.distinct().select("code", (F.row_number().over(Window.orderBy("code")) - 1).alias("n"))
 
 
-def pair(x, y):
-    """Two numbers below 2^20 packed into one 64-bit key (x in the high bits)."""
-    return F.shiftleft(x.cast("bigint"), _BITS).bitwiseOR(y.cast("bigint"))
-
-
 def two_leg_best_connection(routes: DataFrame) -> DataFrame:
     """Per airline and (a, c): the via airport b minimising delay(a, b) + delay(b, c).
 
     a, b and c must be pairwise different; ties go to the smallest b.  Airports and airlines
-    are first replaced by their numbers in byte order (dictionary encoding), so the join on
-    (airline, b) and the grouping on (airline, a, c) use packed 64-bit keys, and each
-    candidate is packed as ``total * 2^20 + number(b)``: the minimum is then a fixed-width
+    are first replaced by their numbers in byte order (dictionary encoding), and each
+    candidate is packed as ``total * 2^31 + number(b)``: the minimum is then a fixed-width
     hash aggregation with map-side partial aggregation, and the smallest packed value is the
     smallest total with ties going to the smallest via.
 
@@ -49,9 +43,7 @@ def two_leg_best_connection(routes: DataFrame) -> DataFrame:
     airports = code_numbers(routes.select(F.col("origin").alias("code"))
                             .union(routes.select(F.col("destination").alias("code"))))
     airlines = code_numbers(routes.select(F.col("airline").alias("code")))
-    if airports.count() >= (1 << _BITS) or airlines.count() >= (1 << _BITS):
-        raise ValueError("more than 2^20 airports or airlines in the route network")
-    ap, al = F.broadcast(airports), F.broadcast(airlines)
+    ap, al = (F.broadcast(c) if c.count() <= _BROADCAST_CODES else c for c in (airports, airlines))
     numbered = (routes
                 .join(al.select(F.col("code").alias("airline"), F.col("n").alias("l")), "airline")
                 .join(ap.select(F.col("code").alias("origin"), F.col("n").alias("o")), "origin")
@@ -59,21 +51,15 @@ def two_leg_best_connection(routes: DataFrame) -> DataFrame:
                 .select("l", "o", "d", F.col("delay").cast("bigint").alias("delay"))
                 .filter(F.col("o") != F.col("d")))
     parts = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = numbered.select(pair(F.col("l"), F.col("d")).alias("lb"), F.col("l"), F.col("o").alias("a"),
-                            F.col("d").alias("b"), F.col("delay").alias("d1")).repartition(parts)
-    second = numbered.select(pair(F.col("l"), F.col("o")).alias("lb"), F.col("d").alias("c"),
-                             F.col("delay").alias("d2"))
-    legs = first.join(second, "lb").filter(F.col("a") != F.col("c"))
-    key = pair(pair(F.col("l"), F.col("a")), F.col("c"))
-    packed = F.shiftleft(F.col("d1") + F.col("d2"), _COST_SHIFT) + F.col("b")
-    best = legs.groupBy(key.alias("k")).agg(F.min(packed).alias("p"))
-    mask = (1 << _BITS) - 1
+    first = numbered.select("l", F.col("o").alias("a"), F.col("d").alias("b"),
+                            F.col("delay").alias("d1")).repartition(parts)
+    second = numbered.select("l", F.col("o").alias("b"), F.col("d").alias("c"), F.col("delay").alias("d2"))
+    legs = first.join(second, ["l", "b"]).filter(F.col("a") != F.col("c"))
+    packed = F.shiftleft(F.col("d1") + F.col("d2"), _VIA_BITS) + F.col("b")
+    best = legs.groupBy("l", "a", "c").agg(F.min(packed).alias("p"))
     decoded = best.select(
-        F.shiftright(F.col("k"), 2 * _BITS).alias("l"),
-        F.shiftright(F.col("k"), _BITS).bitwiseAND(F.lit(mask)).alias("a"),
-        F.col("k").bitwiseAND(F.lit(mask)).alias("c"),
-        F.col("p").bitwiseAND(F.lit(mask)).alias("b"),
-        F.shiftright(F.col("p"), _COST_SHIFT).alias("total_delay"))
+        "l", "a", "c", F.col("p").bitwiseAND(F.lit((1 << _VIA_BITS) - 1)).alias("b"),
+        F.shiftright(F.col("p"), _VIA_BITS).alias("total_delay"))
     names = ap.select(F.col("n"), F.col("code"))
     return (decoded
             .join(al.select(F.col("n").alias("l"), F.col("code").alias("airline")), "l")

@@ -104,11 +104,13 @@ def upsert_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     old = R.delay_report(flights.filter(early), "origin", ordered=False).withColumn("source", F.lit("old"))
     new = R.delay_report(flights.filter(~early), "origin", ordered=False)
     schema = T.StructType(result_schema("airline", "origin").fields + [T.StructField("source", T.StringType())])
-    publish({"airline_dep_delay": old}, f"{out}/v1")
-    current = read_collection(spark, f"{out}/v1", "airline_dep_delay", schema)
+    target = f"{out}/collections"
+    publish({"airline_dep_delay": old}, target)
+    current = read_collection(spark, target, "airline_dep_delay", schema)
     merged = layout.merge_by_key(current, stage(new, f"{out}/new"), ["airline", "origin"])
-    publish({"airline_dep_delay": merged}, f"{out}/v2")
-    return read_collection(spark, f"{out}/v2", "airline_dep_delay", schema).orderBy("airline", "origin")
+    # Written aside first: the merge reads the collection that it replaces.
+    publish({"airline_dep_delay": stage(merged, f"{out}/merged")}, target)
+    return read_collection(spark, target, "airline_dep_delay", schema).orderBy("airline", "origin")
 
 
 # ---------------------------------------------------------------------------------------

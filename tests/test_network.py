@@ -48,6 +48,20 @@ def test_two_leg_ties_go_to_the_smallest_via(spark):
     assert got == [("X", "A", "D", "B", 2)]
 
 
+def test_two_leg_sums_of_extreme_delays_are_exact(spark):
+    low, high = -(1 << 31), (1 << 31) - 1
+    df = spark.createDataFrame([("X", "A", "B", low), ("X", "B", "C", low), ("Y", "A", "B", high), ("Y", "B", "C", high)],
+                               "airline string, origin string, destination string, delay int")
+    got = sorted(tuple(r) for r in network.two_leg_best_connection(df).collect())
+    assert got == [("X", "A", "C", "B", 2 * low), ("Y", "A", "C", "B", 2 * high)]
+
+
+def test_two_leg_gives_the_same_without_broadcast_codes(routes, monkeypatch):
+    want = sorted(tuple(r) for r in network.two_leg_best_connection(routes).collect())
+    monkeypatch.setattr(network, "_BROADCAST_CODES", 0)
+    assert sorted(tuple(r) for r in network.two_leg_best_connection(routes).collect()) == want
+
+
 def test_min_legs_matches_breadth_first_search(spark, routes, tmp_dir):
     rows = routes.select("origin", "destination").collect()
     adj = defaultdict(set)

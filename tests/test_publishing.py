@@ -81,6 +81,15 @@ def test_merge_by_key_updates_inserts_and_is_idempotent(spark):
     assert {tuple(r) for r in twice.collect()} == want
 
 
+def test_upsert_changes_the_published_collection_itself(spark, data_dir):
+    returned = {tuple(r) for r in publishing.upsert_collections(spark, f"{data_dir}/sf0.001").collect()}
+    runs = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/tarmac/upsert_collections-*")
+    stored = glob.glob(f"{max(runs, key=os.path.getmtime)}/*/airline_dep_delay")
+    assert len(stored) == 1
+    docs = spark.read.json(stored[0]).select("airline", "origin", "delay", "source").collect()
+    assert {tuple(r) for r in docs} == returned and len(docs) == len(returned)
+
+
 def test_clustered_export_puts_each_airline_in_one_sorted_file(spark, data_dir):
     rows = publishing.export_clustered_by_airline(spark, f"{data_dir}/sf0.01").collect()
     files = {}
