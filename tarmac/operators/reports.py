@@ -89,17 +89,16 @@ REPORT_NAMES = ("origin", "month", "weekday", "airline", "year", "route")
 _PARTIAL_KEYS = ["report", "airline", "k1", "k2"]
 
 
-def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "cancellation_code",
-                   aligned: bool = False) -> DataFrame:
-    """Per-key partial aggregates ``(report, airline, k1, k2, delay_sum, flights, label)``.
+def delay_sums(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "cancellation_code",
+               aligned: bool = False) -> DataFrame:
+    """Per-key sums ``(report, airline, k1, k2, delay_sum, flights)`` by one aggregation; also works on a stream.
 
     One projection computes, once per flight, each report's row test, its keys and the
     measures (a measure only where some report counts the row, so a value that no report
     reads can never fail the job).  Each flight is then expanded into one entry per report
     that counts it, and a single aggregation of fixed-width sums and counts (a hash
     aggregation with map-side partial aggregation) produces every report.  The airline
-    report is keyed by (airline, year) like the year report and regrouped by airline on
-    that small intermediate, where its latest-year label (a text ``max``) is cheap.
+    report is keyed by (airline, year) like the year report; ``rolled_up`` regroups it.
     """
     specs = report_specs(cancel_col, aligned)
     chosen = [specs[r] for r in reports]
@@ -125,9 +124,18 @@ def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "
         rows = prepared.select(entries[0].alias("e")).select("e.*")
     else:
         rows = prepared.select(F.explode(F.array(*entries)).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
-    sums = (rows.groupBy(*_PARTIAL_KEYS)
+    return (rows.groupBy(*_PARTIAL_KEYS)
             .agg(F.sum("m").cast("bigint").alias("delay_sum"), F.count(F.lit(1)).alias("flights")))
-    rolled = [s.name for s in chosen if s.rollup]
+
+
+def rolled_up(sums: DataFrame, reports=REPORT_NAMES) -> DataFrame:
+    """Partial aggregates ``(report, airline, k1, k2, delay_sum, flights, label)`` from per-key sums.
+
+    The airline report is regrouped by airline here, on few rows, where its latest-year label (a text
+    ``max``) is cheap.
+    """
+    specs = report_specs()
+    rolled = [r for r in reports if specs[r].rollup]
     if not rolled:
         return sums.withColumn("label", F.lit(None).cast("string"))
     # One more aggregation, over the per-key sums (bounded by the number of keys, not of
@@ -141,6 +149,12 @@ def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "
                  F.max(F.when(is_rolled, F.col("k1"))).alias("label")))
 
 
+def partial_delays(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "cancellation_code",
+                   aligned: bool = False) -> DataFrame:
+    """Partial aggregates of ``reports`` over ``flights``, which add up across disjoint sets of flights."""
+    return rolled_up(delay_sums(flights, reports, cancel_col, aligned), reports)
+
+
 def _measure(kind: str) -> Column:
     if kind == "departure":
         return departure_measure("dep_delay").cast("bigint")

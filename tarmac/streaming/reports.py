@@ -1,13 +1,12 @@
 """Keep delay reports current while flight files keep landing.
 
-Each micro-batch of new lines is classified; malformed lines are written to the quarantine
-folder, well-formed records are reduced to partial aggregates per report key, and the
-partials are merged into a keyed store (see :mod:`tarmac.sources.store`) under the batch's
-id.  A batch that is replayed after a failure finds its id already merged and only
-republishes.  After every batch the finished results are written, one CSV folder per report.
+Two streams read the landed lines.  One sums the records up per report key in Spark's state store, whose
+size follows the number of keys, and writes the finished results after every batch, one CSV folder per report.  The other
+appends malformed lines with their reason to the quarantine folder.  Both resume from their checkpoints, so a
+restart counts and quarantines no line twice.
 
 The result after all files equals the batch reports over the same records, whatever the
-batch boundaries, because partial sums, counts and maxima merge exactly.
+batch boundaries.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.functions.lines import bad_reason, record_fields, rows_of_kind
 from tarmac.operators import reports as R
 from tarmac.operators.landing import classify_lines
-from tarmac.functions.lines import bad_reason, record_fields, rows_of_kind
 from tarmac.sources.results import write_result
-from tarmac.sources.store import merge_into_store, merged_tokens, read_store
 
 # Saved result folder of each report.
 RESULT_FOLDERS = {
@@ -31,43 +29,37 @@ RESULT_FOLDERS = {
     "route": "avg_flight_delay",
 }
 
+_STACKED = "report string, airline string, k1 string, k2 string, delay int"
 
-def current_reports(spark: SparkSession, store: str) -> DataFrame | None:
-    """Stacked ``(report, airline, k1, k2, delay)`` from the store, or None when empty."""
-    partials = read_store(spark, store)
-    return None if partials is None else R.finish_delays(partials)
 
+def current_reports(spark: SparkSession, work: str) -> DataFrame:
+    """Stacked ``(report, airline, k1, k2, delay)`` as of the last batch; there must have been one."""
+    return spark.read.schema(_STACKED).parquet(f"{work}/current")
 
-def process_lines(spark: SparkSession, lines: DataFrame, token: str, work: str, reports) -> None:
-    """Quarantine, aggregate and merge one batch of lines, then publish the results."""
-    classified = classify_lines(lines).persist()
-    try:
-        bad = rows_of_kind(classified, ["bad"], [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
-        bad.write.mode("overwrite").json(
-            f"{work}/quarantine/batch={token}")
-        if merged_tokens(spark, f"{work}/store").filter(F.col("token") == token).limit(1).count() == 0:
-            records = rows_of_kind(classified, ["record"], record_fields(F.col("fields")))
-            partials = R.partial_delays(records, reports)
-            merge_into_store(spark, f"{work}/store", partials,
-                             spark.createDataFrame([(token,)], "token string"))
-    finally:
-        classified.unpersist()
-    stacked = current_reports(spark, f"{work}/store")
-    if stacked is not None:
-        for report in reports:
-            write_result(R.unstack(stacked, report, ordered=False), f"{work}/results/{RESULT_FOLDERS[report]}",
-                         R.report_columns(report), mode="overwrite")
 
+def publish_reports(sums: DataFrame, work: str, reports) -> None:
+    """Finish the reports from their per-key sums and write them all, replacing those of the batch before."""
+    R.finish_delays(R.rolled_up(sums, reports)).write.mode("overwrite").parquet(f"{work}/current")
+    stacked = current_reports(sums.sparkSession, work)
+    for report in reports:
+        write_result(R.unstack(stacked, report, ordered=False), f"{work}/results/{RESULT_FOLDERS[report]}",
+                     R.report_columns(report), mode="overwrite")
 
-def maintain_reports(spark: SparkSession, lines: DataFrame, work: str, reports=R.REPORT_NAMES,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start a stream that keeps ``reports`` current from a stream of landed lines."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_lines(spark, batch, f"b{batch_id:012d}", work, tuple(reports))
 
-    writer = (lines.writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", f"{work}/checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def maintain_reports(lines: DataFrame, work: str, reports=R.REPORT_NAMES,
+                     available_now: bool = True) -> list[StreamingQuery]:
+    """Start the two streams that keep ``reports`` current from a stream of landed lines (``value``).
 
+    ``work`` holds the results, the quarantine and the checkpoints.
+    """
+    classified = classify_lines(lines)
+    records = rows_of_kind(classified, ["record"], record_fields(F.col("fields")))
+    bad = rows_of_kind(classified, ["bad"], [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
+    writers = [
+        R.delay_sums(records, reports).writeStream.outputMode("complete")
+        .foreachBatch(lambda sums, _: publish_reports(sums, work, reports))
+        .option("checkpointLocation", f"{work}/checkpoint"),
+        bad.writeStream.format("json").option("path", f"{work}/quarantine")
+        .option("checkpointLocation", f"{work}/quarantine-checkpoint"),
+    ]
+    return [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]

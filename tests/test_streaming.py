@@ -53,15 +53,20 @@ def _batch_reports(spark):
     return R.stacked_reports(landing.flight_records(lines, keep=()))
 
 
+def _run_report_streams(spark, src, work, **options):
+    for query in maintain_reports(watch_directory(spark, src, **options), work):
+        query.awaitTermination()
+
+
 def test_report_stream_equals_the_batch_reports(spark, tmp_dir):
     src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
     drop(src, "part1.csv")
-    maintain_reports(spark, watch_directory(spark, src), work).awaitTermination()
+    _run_report_streams(spark, src, work)
     drop(src, "part2.csv")
     drop(src, "again.csv")
-    maintain_reports(spark, watch_directory(spark, src, max_files_per_trigger=1), work).awaitTermination()
-    maintain_reports(spark, watch_directory(spark, src), work).awaitTermination()
-    got = Counter(tuple(r) for r in current_reports(spark, f"{work}/store").collect())
+    _run_report_streams(spark, src, work, max_files_per_trigger=1)
+    _run_report_streams(spark, src, work)
+    got = Counter(tuple(r) for r in current_reports(spark, work).collect())
     want = Counter(tuple(r) for r in _batch_reports(spark).collect())
     assert got == want
     bad = spark.read.json(f"{work}/quarantine").collect()
