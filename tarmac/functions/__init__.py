@@ -2,12 +2,12 @@
 
 from tarmac.functions.text import trim_key, render_key
 from tarmac.functions.measures import (
-    strict_int, na_to_zero, departure_measure, composite_delay, declared_composite_delay, is_int_text,
+    strict_int, na_to_zero, departure_measure, composite_delay, declared_composite_delay,
 )
 from tarmac.functions.calendar import month_name, weekday_name
 from tarmac.functions.json import rows_to_json, json_number
 
 __all__ = [
     "trim_key", "render_key", "strict_int", "na_to_zero", "departure_measure", "composite_delay",
-    "declared_composite_delay", "is_int_text", "month_name", "weekday_name", "rows_to_json", "json_number",
+    "declared_composite_delay", "month_name", "weekday_name", "rows_to_json", "json_number",
 ]

@@ -26,11 +26,6 @@ def strict_int(col: Column | str, what: str | None = None) -> Column:
     return F.coalesce(c.try_cast("int"), F.raise_error(F.lit(f"{name} holds a value that is not an integer")).cast("int"))
 
 
-def is_int_text(col: Column | str) -> Column:
-    """True when the text parses as a 32-bit integer (surrounding spaces allowed)."""
-    return _c(col).try_cast("int").isNotNull()
-
-
 def na_to_zero(value: Column | str, guard: Column | str | None = None) -> Column:
     """0 when ``guard`` (default: the value itself) is exactly ``NA``, else the value as an int."""
     v = _c(value)

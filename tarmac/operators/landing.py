@@ -108,6 +108,29 @@ def utc_date(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def typed_flights(lines: DataFrame) -> DataFrame:
+    """Well-formed records as typed flights, keeping their file position; files that repeat an earlier one are left out.
+
+    Text fields are trimmed and null if empty; a number or flag that is none (``NA``) is null, never 0.
+    """
+    def text(name: str):
+        return F.nullif(trim_key(name), F.lit("")).alias(name)
+
+    def whole(name: str):
+        return trim_key(name).try_cast("int").alias(name)
+
+    def flag(name: str):
+        return F.when(trim_key(name) == "1", True).when(trim_key(name) == "0", False).alias(name)
+
+    repeats = repeated_file_audit(lines).select("file_name")
+    return (flight_records(lines).join(repeats, "file_name", "left_anti")
+            .select("file_name", "line_no", flight_date().alias("flight_date"),
+                    *map(text, ("airline", "flight_num", "tail_num", "origin", "destination")),
+                    *map(whole, ("crs_dep_time", "dep_delay", "arr_delay", "distance")),
+                    *map(flag, ("cancelled", "diverted")),
+                    *map(whole, ("carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"))))
+
+
 def landing_lag_report(lines: DataFrame) -> DataFrame:
     """Per landed file: latest flight date among its records and days until it landed."""
     c = classify_lines(lines)

@@ -19,22 +19,9 @@ FLIGHT_FIELDS = [
     "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
 ]
 
-FLIGHT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FLIGHT_FIELDS])
-
-# Raw lines of files dropped into the landing folder.
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("landed_at", T.TimestampType(), False),
-    T.StructField("value", T.StringType(), False),
-])
-
 # Delay fields that must parse as integers (or be NA) in a well-formed record.
 DELAY_FIELDS = ["arr_delay", "dep_delay", "carrier_delay", "weather_delay", "nas_delay", "security_delay"]
 
-# The stacked layout shared by every "all reports" output.
-STACKED_COLUMNS = ["report", "airline", "k1", "k2", "delay"]
-
 
 def result_schema(*keys: str) -> T.StructType:
     """Schema of a saved delay result: string keys followed by an int delay."""

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tarmac.operators.serving import first_origin_per_airline
+from tarmac.schema import result_schema
+from tarmac.sources.collections import read_collection
 from tarmac.streaming.landing import MAX_FILE_AGE
 
+REQUEST_SCHEMA = "request_id long, requested_at timestamp, airlineid string"
 
-def answer_lookups(spark: SparkSession, requests_dir: str, schema: StructType, answers: DataFrame,
+
+def answer_lookups(spark: SparkSession, requests_dir: str, schema: StructType | str, answers: DataFrame,
                    sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the lookup stream; ``answers`` has one row per airline (airline, origin, delay)."""
     requests = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(requests_dir)
@@ -25,3 +30,13 @@ def answer_lookups(spark: SparkSession, requests_dir: str, schema: StructType, a
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(sink)
+
+
+def answer_from_collection(spark: SparkSession, requests_dir: str, work: str) -> StreamingQuery:
+    """Answer new requests from the origin delays that the nightly refresh published under ``work``.
+
+    Answers are appended to ``<work>/answers``.  Run it again after a refresh to answer from the new collection.
+    """
+    published = read_collection(spark, f"{work}/collections", "airline_dep_delay", result_schema("airline", "origin"))
+    return answer_lookups(spark, requests_dir, REQUEST_SCHEMA, first_origin_per_airline(published),
+                          f"{work}/answers", f"{work}/answers-checkpoint")

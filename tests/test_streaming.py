@@ -5,10 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac import __main__ as cli
 from tarmac.operators import landing, reports as R, serving
 from tarmac.plans.refresh import nightly_refresh
 from tarmac.streaming.landing import land_new_files, read_landed, watch_directory
-from tarmac.streaming.lookups import answer_lookups
+from tarmac.streaming.lookups import REQUEST_SCHEMA, answer_lookups
 from tarmac.streaming.reports import current_reports, maintain_reports
 
 from edge_cases import EDGE_LINES
@@ -102,3 +103,28 @@ def test_lookup_stream_answers_each_request_once(spark, tmp_dir):
         answer_lookups(spark, reqs, first.schema, answers, f"{tmp_dir}/out", f"{tmp_dir}/ckpt").awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
     assert got == [(1, "XA", "AAA", 1), (4, "XB", "DDD", 4), (6, "XA", "AAA", 1)]
+
+
+def test_command_line_refreshes_and_answers_lookups_from_the_collection(spark, tmp_dir):
+    src, work, reqs = f"{tmp_dir}/src", f"{tmp_dir}/work", f"{tmp_dir}/requests"
+    drop(src, "part1.csv")
+    drop(src, "part2.csv")
+    cli.main(["nightly_refresh", src, work, "--show", "0"])
+    published = {(r.airline, r.origin, r.delay) for r in spark.read.json(f"{work}/collections/airline_dep_delay").collect()}
+    # Made-up requests: one for each published airline, and one that nobody can answer.
+    airlines = sorted({a for a, _, _ in published if a})
+    spark.createDataFrame([(i, None, a) for i, a in enumerate([*airlines, "??"])], REQUEST_SCHEMA).write.parquet(reqs)
+    for _ in range(2):
+        cli.main(["answer_lookups", reqs, work, "--show", "0"])
+    got = spark.read.parquet(f"{work}/answers").collect()
+    assert sorted(r.airlineid for r in got) == airlines
+    assert {(r.airlineid, r.origin, r.delay) for r in got} <= published
+
+
+def test_command_line_keeps_reports_current(spark, tmp_dir):
+    src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
+    for name in FILES:
+        drop(src, name)
+        cli.main(["update_reports", src, work, "--show", "0"])
+    got = Counter(tuple(r) for r in current_reports(spark, work).collect())
+    assert got == Counter(tuple(r) for r in _batch_reports(spark).collect())
