@@ -98,10 +98,11 @@ def delay_sums(flights: DataFrame, reports=REPORT_NAMES, cancel_col: str = "canc
     reads can never fail the job).  Each flight is then expanded into one entry per report
     that counts it, and a single aggregation of fixed-width sums and counts (a hash
     aggregation with map-side partial aggregation) produces every report.  The airline
-    report is keyed by (airline, year) like the year report; ``rolled_up`` regroups it.
+    report is keyed by (airline, year) like the year report, so beside that one it has no rows
+    of its own here; ``rolled_up`` adds and regroups them.
     """
     specs = report_specs(cancel_col, aligned)
-    chosen = [specs[r] for r in reports]
+    chosen = [specs[r] for r in reports if not (r == "airline" and "year" in reports)]
     tests = {s.name: counted(list(s.required), cancel_col) for s in chosen}
     cols = [tests[s.name].alias(f"_ok_{s.name}") for s in chosen]
     for kind in sorted({s.measure for s in chosen}):
@@ -138,6 +139,9 @@ def rolled_up(sums: DataFrame, reports=REPORT_NAMES) -> DataFrame:
     rolled = [r for r in reports if specs[r].rollup]
     if not rolled:
         return sums.withColumn("label", F.lit(None).cast("string"))
+    if "year" in reports:
+        both = F.when(F.col("report") == "year", F.array(F.lit("year"), F.lit("airline"))).otherwise(F.array("report"))
+        sums = sums.withColumn("report", F.explode(both))
     # One more aggregation, over the per-key sums (bounded by the number of keys, not of
     # flights): rolled reports lose their k1 key and keep its greatest value as the label;
     # the other reports pass through unchanged.  Selecting the rolled rows with a filter
