@@ -22,7 +22,7 @@ from tarmac.streaming.landing import land_new_files, read_landed
 def nightly_refresh(spark: SparkSession, drop_dir: str, work: str, archive: str | None = None) -> DataFrame:
     """Run one refresh over ``drop_dir``; ``work`` keeps the landing area, results and collections."""
     land_new_files(spark, drop_dir, f"{work}/landed", f"{work}/landing-checkpoint", archive)
-    classified = landing.classify_lines(read_landed(spark, f"{work}/landed"))
+    classified = landing.classify_lines(read_landed(spark, f"{work}/landed", exact=False))
     (rows_of_kind(classified, ["bad"], [F.col("value"), bad_reason(F.col("fields")).alias("reason")])
      .write.mode("overwrite").parquet(f"{work}/quarantine"))
     records = rows_of_kind(classified, ["record"], record_fields(F.col("fields")))

@@ -74,10 +74,13 @@ def split_whole_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("value") != "").select(F.explode(F.split(body, "\n", -1)).alias("value"))
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+def read_landed(spark: SparkSession, landing: str, exact: bool = True) -> DataFrame:
     """Every landed line (``value``), read through the sink's commit log.
 
-    Landed files are read whole (one task per rolled file) so that a line starting with a
-    byte-order mark at the top of a landed file comes back unchanged.
+    ``exact``: landed files are read whole (one task per rolled file) so that a line starting with a
+    byte-order mark at the top of a landed file comes back unchanged.  Otherwise the mark is dropped there, and
+    large files are split over many tasks.
     """
+    if not exact:
+        return spark.read.option("lineSep", "\n").text(landing)
     return split_whole_files(spark.read.format("text").option("wholetext", "true").load(landing))
