@@ -47,19 +47,6 @@ def text_figures(docs: DataFrame) -> DataFrame:
     return figures.select("doc_id", *(F.col(c).cast("long").alias(c) for c in _FIGURES))
 
 
-def frequent_lines(lines: DataFrame, most_documents: int, least_variety: float) -> DataFrame:
-    """``(line, n_documents)``: hashes of lines in more than ``most_documents`` distinct documents of a host.
-
-    ``lines(line, frame)`` has a row for each document and distinct line.  ``frame`` stands for the rest of the
-    document; copies share it.  A line whose documents are mostly copies of each other, with fewer frames than
-    ``least_variety`` of its documents, isn't boilerplate: copies are left to deduplication.
-    """
-    return (lines.groupBy("line", "frame").agg(F.count("*").alias("n"))
-            .groupBy("line").agg(F.sum("n").alias("n_documents"), F.count("*").alias("frames"))
-            .where((F.col("n_documents") > most_documents) & (F.col("frames") >= least_variety * F.col("n_documents")))
-            .select("line", "n_documents"))
-
-
 def document_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """``(doc_id, lines)``: the hash and number of words of each line with a letter."""
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"), F.col(host).alias("host"))
@@ -68,23 +55,40 @@ def document_lines(docs: DataFrame, host: str = "source") -> DataFrame:
                 rf" size(regexp_extract_all(l, r'[^{BLANK}]+', 0)) AS words))").alias("lines")))
 
 
-def judged(docs: DataFrame, host: str = "source", most_documents: int = 50, least_variety: float = 0.5,
-           least_words: int = 50) -> DataFrame:
+def lines_held(lines: DataFrame, most_documents: int) -> DataFrame:
+    """``(doc_id, held, self)``: lines that more than ``most_documents`` rows hold, for each document with such lines.
+
+    ``self`` tells documents apart by the rest of their text, so copies share it.  A document with hardly any text
+    of its own (under a fiftieth of its words) is told by the lines held.
+    """
+    frequent = staged(lines.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line")
+                      .agg(F.count("*").alias("n")).where(F.col("n") > most_documents).select("line"), "frequent-lines")
+    n_words = "aggregate(array_distinct({0}), 0L, (n, l) -> n + l.words)"
+    mixed = "aggregate(array_distinct({0}.line), 0L, (h, l) -> h ^ l)"
+    return (lines.select("doc_id", F.expr(n_words.format("lines")).alias("n_words"),
+                         F.expr(mixed.format("lines")).alias("all"), F.inline_outer("lines"))
+            .join(small_or_not(frequent), "line")
+            .groupBy("doc_id", "n_words", "all").agg(F.collect_list(F.struct("line", "words")).alias("held"))
+            .select("doc_id", "held", F.expr(
+                f"if(50 * (n_words - {n_words.format('held')}) >= n_words, xxhash64(true, all ^ {mixed.format('held')}),"
+                f" xxhash64(false, {mixed.format('held')}))").alias("self")))
+
+
+def judged(docs: DataFrame, host: str = "source", most_documents: int = 50, least_words: int = 50) -> DataFrame:
     """Quality verdict for each row of ``docs(doc_id, text, <host>)``.
 
     Returns ``doc_id``, the columns of ``text_figures``, ``base_failed``, ``kept`` and ``removed_lines``: the hashes
-    of the document's lines that more than ``most_documents`` distinct documents of its host share.
+    of the document's lines that more than ``most_documents`` documents of its host share.  Copies count once there:
+    a text that is only copied often is left to deduplication.
     ``base_failed``: under ``least_words`` words, or over half of the words in repeated windows.  A document is
     kept if it passes these rules and still has ``least_words`` words, and half of all its words, without
-    the removed lines.  Null hosts form one host.  Rows that repeat a ``doc_id`` count as documents of
-    their own and share removed lines.  No rows give no rows.
+    the removed lines.  Null hosts form one host.  Rows that repeat a ``doc_id`` with other
+    texts count as documents of their own and share removed lines.  No rows give no rows.
     """
-    lines = document_lines(docs, host)
-    distinct = lines.select(F.array_distinct("lines.line").alias("each"))
-    framed = distinct.select(F.explode("each").alias("line"),
-                             F.xxhash64(F.array_min("each"), F.array_max("each")).alias("frame"))
-    found = (lines.select("doc_id", F.inline("lines"))
-             .join(frequent_lines(framed, most_documents, least_variety), "line")
+    held = staged(lines_held(document_lines(docs, host), most_documents), "lines-held")
+    shared = (held.select("self", F.explode(F.array_distinct("held.line")).alias("line")).distinct()
+              .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents).select("line"))
+    found = (held.select("doc_id", F.inline("held")).join(small_or_not(staged(shared, "shared-lines")), "line")
              .groupBy(F.col("doc_id").alias("removed_id"))
              .agg(F.collect_set("line").alias("removed_lines"), F.sum("words").alias("removed_words")))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))

@@ -53,6 +53,17 @@ def test_shared_lines_deplete_documents(hosts):
     assert set(clean) == set(range(20, 140)) and not any("Home" in t for t in clean.values())
 
 
+def test_copies_count_once_and_do_not_shield_a_shared_line(make_docs):
+    """Made up: documents of five shared lines and one of their own, and a menu line that is also in many copies."""
+    rng = random.Random(2)
+    page, menu = [words(rng, 12) for _ in range(5)], words(rng, 12)
+    texts = ["\n".join([*page, words(rng, 15)]) for _ in range(60)]
+    texts += [f"{menu}\n{words(rng, 60)}" for _ in range(60)] + [f"{menu}\n{words(rng, 60)}"] * 200
+    rows = {r.doc_id: r for r in quality.judged(make_docs(texts, sources=["h"])).collect()}
+    assert all(len(rows[i].removed_lines) == 5 and not rows[i].kept for i in range(60))
+    assert all(len(rows[i].removed_lines) == 1 and rows[i].kept for i in range(60, 320))
+
+
 def unordered(wanted, rows):
     return [i for i in rows if i in set(wanted)]
 
