@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import mixing, packing, passages, quality, simhash, token_files, toxicity, urls, vectors
+from tarmac.llm import (
+    html_text, mixing, packing, passages, quality, simhash, token_files, toxicity, urls, vectors)
 from tarmac.llm.shared import table
 from tarmac.session import run_folder
 
@@ -64,3 +65,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return html_text.page_texts(table(spark, tables_dir, "pages"))
