@@ -20,12 +20,12 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import audits, landing, network, publishing, punctuality, refresh, reports, serving
+from tarmac.plans import audits, landing, network, publishing, punctuality, refresh, reports, schedules, serving
 from tarmac.streaming.landing import land_new_files, read_landed, watch_directory
 from tarmac.streaming.lookups import answer_from_collection
 from tarmac.streaming.reports import current_reports, maintain_reports
 
-_MODULES = (reports, audits, network, serving, publishing, landing, punctuality)
+_MODULES = (reports, audits, network, serving, publishing, landing, punctuality, schedules)
 
 
 def land_flight_files(spark: SparkSession, source: str, work: str) -> DataFrame:

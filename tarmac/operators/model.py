@@ -63,6 +63,11 @@ def score_flights(model: PipelineModel, flights: DataFrame) -> DataFrame:
     return model.transform(_keyed(flights)).select(*FLIGHT, *FEATURES, "departure", "predicted")
 
 
+def no_scores(flights: DataFrame) -> DataFrame:
+    """The columns of ``score_flights`` without rows."""
+    return flights.limit(0).select(*FLIGHT, *FEATURES, "departure", F.lit(None).cast("double").alias("predicted"))
+
+
 def split_by_latest_year(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(flights of earlier years, flights of the latest year), years compared as text."""
     latest = examples.agg(F.max("year")).first()[0]

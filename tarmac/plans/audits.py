@@ -98,8 +98,10 @@ ARRIVAL_DELAY_FIT_SQL = (
 
 
 def predict_departure_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on flights before the latest year, score the latest year's flights."""
+    """Train on flights before the latest year, score the latest year's flights; without earlier flights there are no scores."""
     examples = model.delay_examples(read_table(spark, sf_dir, "flights"))
     train, test = model.split_by_latest_year(examples)
+    if train.isEmpty():
+        return model.no_scores(test)
     fitted = model.fit_delay_model(train)
     return model.score_flights(fitted, test)

@@ -1,8 +1,19 @@
 """Input tables stored as one Parquet file or folder each under a base folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """``<base>/<name>.parquet``: flights, flight_lines, airports, carriers, lookup_requests, route_docs."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder with a declared schema; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

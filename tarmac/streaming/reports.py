@@ -18,6 +18,7 @@ from tarmac.functions.lines import bad_reason, record_fields, rows_of_kind
 from tarmac.operators import reports as R
 from tarmac.operators.landing import classify_lines
 from tarmac.sources.results import write_result
+from tarmac.sources.tables import read_if_written
 
 # Saved result folder of each report.
 RESULT_FOLDERS = {
@@ -33,8 +34,8 @@ _STACKED = "report string, airline string, k1 string, k2 string, delay int"
 
 
 def current_reports(spark: SparkSession, work: str) -> DataFrame:
-    """Stacked ``(report, airline, k1, k2, delay)`` as of the last batch; there must have been one."""
-    return spark.read.schema(_STACKED).parquet(f"{work}/current")
+    """Stacked ``(report, airline, k1, k2, delay)`` as of the last batch; no rows before the first file has landed."""
+    return read_if_written(spark, f"{work}/current", _STACKED)
 
 
 def publish_reports(sums: DataFrame, work: str, reports) -> None:

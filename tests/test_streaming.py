@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tarmac import __main__ as cli
 from tarmac.operators import landing, reports as R, serving
 from tarmac.plans.refresh import nightly_refresh
+from tarmac.schema import FLIGHT_FIELDS
+from tarmac.streaming.hourly import hourly_delays, maintain_hourly_delays
 from tarmac.streaming.landing import land_new_files, read_landed, watch_directory
 from tarmac.streaming.lookups import REQUEST_SCHEMA, answer_lookups
 from tarmac.streaming.reports import current_reports, maintain_reports
@@ -44,7 +46,65 @@ def test_landing_lands_every_line_once_across_restarts(spark, tmp_dir):
     got = Counter(r.value for r in read_landed(spark, landed).collect())
     assert got == all_lines()
     archived = [f for _, _, files in os.walk(archive) for f in files]
-    assert "part1.csv" in archived
+    assert sorted(f for f in archived if f.endswith(".csv")) == sorted(FILES)
+    assert [f for f in os.listdir(src) if not f.startswith(".")] == []
+
+
+def test_landing_keeps_byte_order_marks_wherever_a_file_is_cut(spark, tmp_dir):
+    """Made-up files with and without a mark and a last line break, read in parts of a few bytes."""
+    src, landed, ckpt = (f"{tmp_dir}/{x}" for x in ("src", "landed", "ckpt"))
+    os.makedirs(src)
+    files = ["\ufeffYear,é\n1\n", "\ufeffYear\n\n2", "Year\n3\r\n", "4\n\ufeffx\n", "", "5" * 200 + "\n" + "6\n" * 50]
+    for i, text in enumerate(files):
+        with open(f"{src}/{i}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        land_new_files(spark, src, landed, ckpt)
+        got = Counter(r.value for r in read_landed(spark, landed).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == Counter(line.removesuffix("\r") for text in files if text for line in text.removesuffix("\n").split("\n"))
+
+
+def test_a_batch_that_was_cut_off_lands_once(spark, tmp_dir):
+    src, landed, ckpt = (f"{tmp_dir}/{x}" for x in ("src", "landed", "ckpt"))
+    drop(src, "part1.csv")
+    land_new_files(spark, src, landed, ckpt)
+    for name in ("0", ".0.crc"):  # as if the job had stopped after writing and before committing
+        os.remove(f"{ckpt}/commits/{name}")
+    land_new_files(spark, src, landed, ckpt)
+    assert Counter(r.value for r in read_landed(spark, landed).collect()) == Counter(EDGE_LINES[:6])
+
+
+def test_hourly_delays_keep_late_records_apart(spark, tmp_dir):
+    """Made-up records of one flight day: two hours in time, one record months late, and one malformed line."""
+    def record(time, delay):
+        fields = dict.fromkeys(FLIGHT_FIELDS, "NA") | {"year": "2008", "month": "1", "day_of_month": "2", "origin": " AAA",
+                                                       "crs_dep_time": time, "dep_delay": delay, "cancellation_code": ""}
+        return ",".join(fields.values())
+
+    waves = {"2008-01-03": [record("905", "4"), record("959", "7"), record("5", "1"), record("2400", "9"), record("900", "NA")],
+             "2008-06-01": [record("900", "100"), "2008,1"]}
+    for day, lines in waves.items():
+        os.makedirs(f"{tmp_dir}/src/landed={day}")
+        with open(f"{tmp_dir}/src/landed={day}/f.csv", "w") as f:
+            f.write("\n".join(lines))
+        for _ in range(2):
+            stream = watch_directory(spark, f"{tmp_dir}/src", schema="value string, landed date")
+            maintain_hourly_delays(stream.select("value", F.col("landed").cast("timestamp").alias("landed_at")),
+                                   f"{tmp_dir}/work").awaitTermination()
+    rows = sorted((r.airport, r.hour, r.late, r.flights, r.mean_delay) for r in hourly_delays(spark, f"{tmp_dir}/work").collect())
+    assert rows == [("AAA", 0, False, 1, 1.0), ("AAA", 9, False, 2, 5.5), ("AAA", 9, True, 1, 100.0)]
+    assert spark.read.parquet(f"{tmp_dir}/work/quarantine").count() == 1
+
+
+def test_streams_have_no_rows_before_the_first_file(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/src")
+    _run_report_streams(spark, f"{tmp_dir}/src", f"{tmp_dir}/work")
+    assert current_reports(spark, f"{tmp_dir}/work").count() == 0
+    assert hourly_delays(spark, f"{tmp_dir}/none").count() == 0
 
 
 def _batch_reports(spark):
