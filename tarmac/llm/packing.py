@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tarmac.llm.shared import staged
+from tarmac.llm.shared import own_columns, staged
 from tarmac.llm.tokens import encoded_documents
 
 #: Tokens that one task packs: some 16,000 sequences, of which only the last few stay partly empty.
@@ -98,10 +98,11 @@ def pack(pieces: DataFrame, capacity: int = 4096, most_open: int = 4096) -> Data
     Only narrow rows should come in: they are written once, then dealt out at random into tasks of about
     ``TASK_TOKENS`` tokens.  Each task packs its pieces in one pass, largest id hash first, holding at most
     ``most_open`` open sequences.  Sequences are filled from 0 without gaps; their numbers are unique but not
-    consecutive.  Pieces are never cut, and repeated rows are packed as often as they come.
+    consecutive.  Pieces are never cut, and repeated rows are packed as often as they come, dealt out apart from each other.
     """
-    pieces = staged(pieces, "pieces")
-    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    columns = own_columns(pieces)
+    pieces = staged(pieces.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("number")), "pieces")
+    tokens = pieces.agg(F.sum("row.length")).first()[0] or 0
     tasks = -(-tokens // TASK_TOKENS) or 1
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,9 +113,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, most_open: int = 4096) -> Data
             spots = [bins.place(n) for n in rows["length"].tolist()]
             yield rows.assign(sequence_id=[base + s for s, _ in spots], offset=[o for _, o in spots])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = F.xxhash64("doc_id", "piece")
-    return (pieces.repartition(tasks, dealt).sortWithinPartitions(dealt, "doc_id", "piece", "length")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema["row"].dataType)
+    dealt = F.xxhash64("row.doc_id", "row.piece", "number")
+    return (pieces.repartition(tasks, dealt).sortWithinPartitions(dealt, "number").select("row.*")
             .mapInPandas(fill, f"{schema}, sequence_id long, offset long"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tarmac.session import run_folder, stage
 
@@ -12,8 +13,8 @@ BLANKS = " \t\n\x0b\f\r"
 #: A pattern for a word.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: A side of at most so many narrow rows (an id and a few numbers) may be broadcast.
-BROADCAST_ROWS = 1_000_000
+#: A side of at most so many values (rows, and entries of their lists, each an id or a few numbers) may be broadcast.
+BROADCAST_VALUES = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -27,11 +28,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_or_not(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint if it has few enough rows; else as it is, for a shuffled join.
+    """``df`` with a broadcast hint if it holds few enough values; else as it is, for a shuffled join.
 
-    Only for narrow tables that are already written, as the rows are counted here.
+    Only for narrow tables that are already written, as their rows and the entries of their lists are counted here.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    lists = [F.coalesce(F.size(f"`{f.name}`"), F.lit(0)) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    values = df.agg(F.sum(sum(lists, F.lit(1)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if values <= BROADCAST_VALUES else df
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

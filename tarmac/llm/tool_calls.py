@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 import pandas as pd
@@ -18,33 +19,56 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 REFERENCE = "$result"
 
 
-def problem_with(arguments: object, schema: Mapping[str, str] | None) -> str | None:
+#: What a schema may say of a value: a type's name, the fields of an object, ``[items]`` of an array, or a tuple of allowed values.
+Kind = str | Mapping[str, "Kind"] | list["Kind"] | tuple
+
+
+def misfit(value: object, kind: Kind, place: str) -> str | None:
+    """Why ``value``, found at ``place``, isn't of ``kind``, or None.  A reference to a result fits any kind."""
+    if isinstance(value, dict) and list(value) == [REFERENCE]:
+        return None
+    if isinstance(kind, tuple):
+        return None if any(value == k and type(value) is type(k) for k in kind) else f"{place} is none of the allowed values"
+    name = {list: "array"}.get(type(kind), "object") if not isinstance(kind, str) else kind.rstrip("?")
+    if not isinstance(value, TYPES[name]) or isinstance(value, bool) and name != "boolean":
+        return f"{place} is no {name}"
+    if isinstance(kind, list):
+        return next((p for i, v in enumerate(value) if (p := misfit(v, kind[0], f"{place}[{i}]"))), None)
+    return None if isinstance(kind, str) else problem_with(value, kind, f"{place}.")
+
+
+def problem_with(arguments: object, schema: Mapping[str, Kind] | None, place: str = "") -> str | None:
     """Why ``arguments`` don't fit ``schema``, or None.
 
-    A schema gives each argument's type name; a question mark after it makes the argument optional.  References
-    to results fit any type.
+    A schema gives each argument's kind.  A question mark after a type's name, or after the argument's own, makes it optional.
     """
     if schema is None:
         return "unknown tool"
     if not isinstance(arguments, dict):
         return "arguments are no object"
-    for name, kind in sorted(schema.items()):
-        if name not in arguments:
-            if not kind.endswith("?"):
-                return f"{name} is missing"
-            continue
-        value, wanted = arguments[name], TYPES[kind.rstrip("?")]
-        if isinstance(value, dict) and list(value) == [REFERENCE]:
-            continue
-        if not isinstance(value, wanted) or isinstance(value, bool) and wanted is not bool:
-            return f"{name} is no {kind.rstrip('?')}"
-    extra = sorted(set(arguments) - set(schema))
-    return f"{extra[0]} is unknown" if extra else None
+    known = {name.rstrip("?"): (kind, name.endswith("?") or isinstance(kind, str) and kind.endswith("?"))
+             for name, kind in schema.items()}
+    for name, (kind, optional) in sorted(known.items()):
+        if name in arguments:
+            if problem := misfit(arguments[name], kind, place + name):
+                return problem
+        elif not optional:
+            return f"{place}{name} is missing"
+    extra = sorted(set(arguments) - set(known))
+    return f"{place}{extra[0]} is unknown" if extra else None
+
+
+def no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and without spaces, so equal values give equal texts."""
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    """JSON with sorted keys and without spaces, so equal values give equal texts; half a character becomes U+FFFD.
+
+    Numbers beyond a double's range are an error, as JSON has no name for them.
+    """
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"), allow_nan=False)
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
 
 
 def call_depths(needs: DataFrame) -> DataFrame:
@@ -70,7 +94,7 @@ def call_depths(needs: DataFrame) -> DataFrame:
         depth += 1
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping[str, Kind]]) -> DataFrame:
     """One row for each tool call, and for each result without a call, in an order in which the calls could run.
 
     ``calls(conv_id, turn, call_id, name, arguments)`` and ``results(conv_id, turn, call_id, content)`` are joined by
@@ -100,9 +124,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
             message, problem = {"id": call_id, "result": content}, None
             if is_call:
                 try:
-                    value = json.loads(arguments or "{}")
+                    value = json.loads(arguments or "{}", parse_constant=no_number)
                     problem = problem_with(value, schemas.get(name))
-                except ValueError:
+                    canonical(value)
+                except (ValueError, RecursionError):
                     value, problem = arguments, "arguments are no JSON"
                 message |= {"name": name, "arguments": value}
             out.append((problem, canonical(message)))

@@ -28,8 +28,10 @@ SAMPLE = 10_000
 FEATURES = 1 << 22
 KEPT = 400_000
 
-_SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
-_TRIPLE = re.compile(r"(.)\1\1")
+_SPACED_OUT = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
+#: Short groups of letters in a row, of which a word may be made up; and how many groups one word is looked for in.
+_GROUPS, MOST_GROUPS = re.compile(r"(?<!\S)[^\W\d_]{1,3}(?:\s+[^\W\d_]{1,3})+(?!\S)"), 6
+_TRIPLE, _DOUBLE = re.compile(r"(.)\1\1"), re.compile(r"(.)\1")
 #: Symbols around a word, but for one look-alike right before it.
 _BEFORE, _AFTER = re.compile(r"[\W_]*?(?=[$@!|(]?\w)"), re.compile(r"[\W_]+$")
 
@@ -124,38 +126,68 @@ class Restorer:
 
 
 class Features(dict):
-    """Feature numbers of each word as written: of the restored word, and of its first four and five letters."""
+    """Feature numbers of each word as written: of the restored word, and of its first four and five letters.
+
+    While scoring, only ``wanted`` features count.  Words with a doubled letter, and short groups of letters in a row, are
+    ordinary most of the time; they are restored too where that may lead to a wanted feature.
+    """
 
     def __init__(self, restorer: Restorer, wanted: dict[int, float] | None = None):
         super().__init__()
-        self.restorer, self.wanted = restorer, wanted
+        self.restorer, self.wanted, self.joined = restorer, wanted, {}
 
     def of_word(self, word: str) -> set[int]:
         found = {crc32(f"{size}{word[:size]}".encode("utf-8", "surrogatepass")) % FEATURES for size in (4, 5)
                  if len(word) > size}
         return found | {crc32(word.encode("utf-8", "surrogatepass")) % FEATURES}
 
+    def may_hide(self, word: str) -> bool:
+        """Whether ``word`` without some of its repeated letters has a wanted feature."""
+        forms = {""}
+        for i, c in enumerate(word):
+            forms = {f + c for f in forms} | (forms if i and c == word[i - 1] and len(forms) < 16 else set())
+        return any(f in self.wanted for form in forms for f in self.of_word(form))
+
     def __missing__(self, word: str) -> frozenset[int]:
         core = _BEFORE.sub("", _AFTER.sub("", word.lower()), count=1)
         plain = core.isalpha() and not _TRIPLE.search(core)
         disguised = not plain and any(c.isalpha() for c in core)
         found = frozenset().union(*map(self.of_word, self.restorer.restore(core) if disguised else [core]))
         if self.wanted is not None:
+            if plain and _DOUBLE.search(core) and self.may_hide(core):
+                found = found.union(*map(self.of_word, self.restorer.restore(core)))
             found = frozenset(f for f in found if f in self.wanted)
         self[word] = found
         return found
 
+    def of_groups(self, run: str) -> set[int]:
+        """Features of words that short groups of letters make up together, if the language model joins them too."""
+        groups, found = run.lower().split(), set()
+        for i in range(len(groups) - 1):
+            for j in range(i + 2, min(len(groups), i + MOST_GROUPS) + 1):
+                part = " ".join(groups[i:j])
+                if part not in self.joined:
+                    word = part.replace(" ", "")
+                    hidden = crc32(word.encode("utf-8", "surrogatepass")) % FEATURES in self.wanted
+                    self.joined[part] = self[word] if hidden and self.restorer.restore(part) == [word] else frozenset()
+                found |= self.joined[part]
+        return found
+
     def of_text(self, text: str | None) -> set[int]:
         """Features of the whole text.  Runs of single characters count both as they are and joined."""
-        if len(self) > KEPT:
+        if len(self) + len(self.joined) > KEPT:
             self.clear()
+            self.joined.clear()
         text, found = text or "", set()
         for word in set(text.split()):
             if own := self[word]:
                 found |= own
         for run in _SPACED_OUT.findall(text):
-            for word in self.restorer.restore(run.lower().replace("\t", " ")):
+            for word in ["".join(run.split()), *self.restorer.restore(" ".join(run.lower().split()))]:
                 found |= self[word]
+        if self.wanted:
+            for run in _GROUPS.findall(text):
+                found |= self.of_groups(run)
         return found
 
 

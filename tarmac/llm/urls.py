@@ -21,15 +21,36 @@ online-poker bet-now sports-bets best-bets betting-tips free-bet free-spins free
 cheap-loans cheap-watches cheap-viagra pills-shop diet-pills buy-pills pharma-pills adult-cams adult-dating adult-video
 adults-only xxx-movies hot-xxx porn-tube porno-x sexy-girls sex-chat live-sex ads-server ads-click ad-track banner-ads
 popup-ads adserver track-click click-track tracker-pixel tracking-net spam-mail spam-links link-farm content-farm
-farm-links fast-loans payday-loans crypto-win replica-bags
+farm-links fast-loans payday-loans crypto-win replica-bags roulette-wheel roulette-online jackpot-party jackpots-now mega-jackpot jackpot-slots jackpot-king jackpot-joy bingo-cash
+blackjack-table vip-bets vip-escorts lotto-winner replica-watches
 """.split()
 ALLOWED_SITES = """
 city-library open-science river-notes garden-blog math-forum history-museum daily-news local-news weather-report
 bird-watching school-portal state-university physics-lab cooking-with-anna green-energy train-times city-council
 music-archive art-gallery book-reviews film-critics health-service hospital-info sea-travel mountain-hikes bike-repair
-wood-workshop linux-docs python-guide data-journal law-review old-maps village-life thenor thering tionand ationer
-otherth thatting theraner sthening erthand inthere tionths thandes nesting hereth thstone thound thenti tiontha
+wood-workshop linux-docs python-guide data-journal law-review old-maps village-life race-tracks soundtracks railway-tracks
+adelaide-gardens essex-county sussex-walks farm-museum farmers-market banner-makers windmills winter-sports betty-bakes alphabet
+gadget-reviews rowing-club tennis-club royal-theatre linkoping-info sunday-school the-other-side another-view weather-and-tide northern-star earth-atlas
+mother-tongue stone-bridge thunder-bay heather-fields berlin-zeitung wein-und-stein schach-verein musique-ancienne la-cuisine
+el-mercado nueva-escuela rathaus-info kirchen-chor chateau-visites enfants-lecture jardin-botanico
 """.split()
+#: Paths that any kind of site has, and paths of what is sold or shown on blocked ones.
+USUAL_PATHS = """
+/ /index.html /en/1.html /de/seite/3 /fr/article/12 /es/noticias /about /contact /news/2024/05/city-budget /blog/spring-garden
+/docs/install.html /wiki/River /products/42 /search /images/map.png /archive/1998/ /en/reports/annual /courses/history-101
+/recipes/apple-cake /events/summer-concert /users/anna /tracks/12 /de/wetter /a/b/c
+""".split()
+BLOCKED_PATHS = """
+/casino /casino/bonus.html /online-casino/slots /free-spins /free-spins.html /poker/free-chips /bets/today /betting/odds /roulette/play
+/jackpot/win /cheap-viagra /pills/buy-now.html /buy-cheap-pills /xxx/videos /porn/1.html /adult/cams /sex-chat/live /payday-loans/apply
+/replica-watches /win-free-money /ads/click /track/click.gif
+""".split()
+
+
+#: How often an ordinary URL of the table counts.
+USUAL_WEIGHT = 10.0
+#: Penalty on large weights, and the chance from which a URL is blocked.
+REGULARISATION, THRESHOLD = 0.01, 0.5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -62,19 +83,32 @@ def with_grams(urls: DataFrame, sizes: Sequence[int] = (3, 4, 5)) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``(host, path, label)`` of the small labelled table; 1: block.  Paths and endings are alike for both labels."""
-    sites = [F.struct(F.lit(s).alias("site"), F.lit(label).alias("label"))
-             for label, names in ((1.0, BLOCKED_SITES), (0.0, ALLOWED_SITES)) for s in names]
-    ends = F.explode(F.array(*(F.lit(e) for e in ("com", "org", "net")))).alias("end")
-    return (spark.range(1).select(F.inline(F.array(*sites))).select("*", ends)
-            .select(F.concat_ws(".", F.lit("www"), "site", F.lit("example"), "end").alias("host"),
-                    F.lit("/en/1.html").alias("path"), "label"))
+    """``(host, path, label, weight)`` of the small labelled table; 1: block, as the site or the path is of a blocked kind.
+
+    Ordinary URLs weigh more, as most are, so that a URL like none of these is allowed.
+    """
+    def both(blocked: Sequence[str], allowed: Sequence[str]) -> Column:
+        return F.array(*(F.struct(F.lit(name).alias("name"), F.lit(bad).alias("bad"))
+                         for names, bad in ((blocked, True), (allowed, False)) for name in names))
+
+    def some(values: Sequence[str], seed: int) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.pmod(F.xxhash64("site.name", "page.name", F.lit(seed)), len(values)).cast("int"))
+
+    return (spark.range(1).select(F.explode(both(BLOCKED_SITES, ALLOWED_SITES)).alias("site"))
+            .select("site", F.explode(both(BLOCKED_PATHS, USUAL_PATHS)).alias("page"))
+            .where(~(F.col("site.bad") & F.col("page.bad")))
+            .select(F.concat(some(("www.", "m.", "blog.", "shop.", ""), 1), "site.name", F.lit(".example."),
+                             some(("com", "org", "net"), 2)).alias("host"),
+                    F.col("page.name").alias("path"), (F.col("site.bad") | F.col("page.bad")).cast("double").alias("label"))
+            .withColumn("weight", F.when(F.col("label") == 0, USUAL_WEIGHT).otherwise(1.0)))
 
 
 def train_url_model(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
-    """Logistic regression on hashed character n-grams of ``labelled(host, path, label)``; 1 only if clearly likelier."""
+    """Logistic regression on hashed character n-grams of ``labelled(host, path, label, weight)``; ``weight`` may be absent."""
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    return Pipeline(stages=[hashed, LogisticRegression(regParam=0.01, maxIter=100, threshold=0.8)]).fit(with_grams(labelled))
+    weighed = labelled if "weight" in labelled.columns else labelled.withColumn("weight", F.lit(1.0))
+    regression = LogisticRegression(weightCol="weight", regParam=REGULARISATION, maxIter=100, threshold=THRESHOLD)
+    return Pipeline(stages=[hashed, regression]).fit(with_grams(weighed))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labelled: DataFrame | None = None) -> DataFrame:

@@ -46,6 +46,17 @@ def plan_tables(n: int, bits: int, cosine: float) -> tuple[int, int]:
     return width, math.ceil(math.log(MISSED) / math.log(1 - same))
 
 
+def cosine_from(centre: np.ndarray, unit: np.ndarray, cosine: float) -> float:
+    """The cosine at which vectors linked at ``cosine`` are seen from ``centre``.
+
+    Moving the origin towards the vectors widens the angle between them, most for those close to it; so the widest angle but
+    for a tenth of the sample counts.
+    """
+    apart = 1 - 2 * unit @ centre + centre @ centre  # squared distance from the centre, alike for close vectors
+    seen = 1 - (1 - cosine) / np.maximum(apart, 1e-12)
+    return float(np.clip(np.quantile(seen, 0.1), 0.0, cosine))
+
+
 def bucket_codes(unit: np.ndarray, centre: np.ndarray, rotations: list[np.ndarray], width: int, tables: int) -> np.ndarray:
     """The code part of each vector for each table."""
     whole = [(unit - centre) @ r >= 0 for r in rotations]
@@ -105,7 +116,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                            F.lit(True).alias("kept"))
     unit = as_units(sample["embedding"])
     centre = unit.mean(axis=0) if len(unit) > 1 else np.zeros(unit.shape[1])
-    width, tables = plan_tables(n, min(unit.shape), cosine)
+    width, tables = plan_tables(n, min(unit.shape), cosine_from(centre, unit, cosine))
     rotations = [learn_rotation(unit - centre, seed) for seed in range(-(-tables // (min(unit.shape) // width)))]
 
     @F.pandas_udf("array<int>")

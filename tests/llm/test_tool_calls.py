@@ -46,6 +46,25 @@ def test_schema_check(arguments, problem):
     assert problem_with(arguments, SCHEMAS["add"]) == problem
 
 
+@pytest.mark.parametrize(("value", "problem"), [
+    ({"to": ["a"], "when": {"hour": 3}}, None), ({"to": ["a", 1], "when": {"hour": 3}}, "to[1] is no string"),
+    ({"to": [], "when": {"hour": "3"}}, "when.hour is no integer"), ({"to": [], "when": {}}, "when.hour is missing"),
+    ({"to": [], "when": {"$result": "x"}, "tone": "low"}, None), ({"to": [], "when": 1}, "when is no object"),
+    ({"to": [], "when": {"hour": 3}, "tone": "odd"}, "tone is none of the allowed values")])
+def test_nested_schema(value, problem):
+    assert problem_with(value, {"to": ["string"], "when": {"hour": "integer"}, "tone?": ("low", "high")}) == problem
+
+
+def test_values_that_json_cannot_hold(spark):
+    """Made-up calls with half an emoji, as left by cutting a text, and numbers that are none."""
+    texts = ['{"text": "x\\ud83d"}', '{"text": NaN}', '{"text": 1e999}', "[" * 100_000]
+    calls = spark.createDataFrame([(1, i, str(i), "say", t) for i, t in enumerate(texts)], CALLS)
+    rows = link_tool_calls(calls, spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    assert json.loads(rows[0].message)["arguments"] == {"text": "x\ufffd"} and rows[0].problem is None
+    assert [r.problem for r in rows[1:]] == ["arguments are no JSON"] * 3
+    assert [json.loads(r.message)["arguments"] for r in rows[1:]] == texts[1:]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert link_tool_calls(*none, SCHEMAS).count() == 0
