@@ -27,6 +27,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage(df, run_folder(df.sparkSession, name))
 
 
+def staged_alone(df: DataFrame, name: str) -> DataFrame:
+    """As ``staged``, and frees the shuffle files of ``df`` once it is written.
+
+    For the large steps of a job that follow one another, so that their shuffles don't add up on disk.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return staged(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def small_or_not(df: DataFrame) -> DataFrame:
     """``df`` with a broadcast hint if it holds few enough values; else as it is, for a shuffled join.
 
