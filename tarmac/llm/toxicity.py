@@ -31,6 +31,9 @@ KEPT = 400_000
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 #: Short groups of letters in a row, of which a word may be made up; and how many groups one word is looked for in.
 _GROUPS, MOST_GROUPS = re.compile(r"(?<!\S)[^\W\d_]{1,3}(?:\s+[^\W\d_]{1,3})+(?!\S)"), 6
+_NOTHING: frozenset[int] = frozenset()
+#: How many letters of a word's beginning are a feature, and the checksum that keeps it apart from whole words.
+_STARTS = tuple((size, crc32(str(size).encode())) for size in (4, 5))
 _TRIPLE, _DOUBLE = re.compile(r"(.)\1\1"), re.compile(r"(.)\1")
 #: Symbols around a word, but for one look-alike right before it.
 _BEFORE, _AFTER = re.compile(r"[\W_]*?(?=[$@!|(]?\w)"), re.compile(r"[\W_]+$")
@@ -137,28 +140,29 @@ class Features(dict):
         self.restorer, self.wanted, self.joined = restorer, wanted, {}
 
     def of_word(self, word: str) -> set[int]:
-        found = {crc32(f"{size}{word[:size]}".encode("utf-8", "surrogatepass")) % FEATURES for size in (4, 5)
-                 if len(word) > size}
-        return found | {crc32(word.encode("utf-8", "surrogatepass")) % FEATURES}
+        found = {crc32(word.encode("utf-8", "surrogatepass")) % FEATURES}
+        for size, start in _STARTS:
+            if len(word) > size:
+                found.add(crc32(word[:size].encode("utf-8", "surrogatepass"), start) % FEATURES)
+        return found if self.wanted is None else found & self.wanted.keys()
 
     def may_hide(self, word: str) -> bool:
         """Whether ``word`` without some of its repeated letters has a wanted feature."""
         forms = {""}
         for i, c in enumerate(word):
             forms = {f + c for f in forms} | (forms if i and c == word[i - 1] and len(forms) < 16 else set())
-        return any(f in self.wanted for form in forms for f in self.of_word(form))
+        return any(map(self.of_word, forms))
 
     def __missing__(self, word: str) -> frozenset[int]:
-        core = _BEFORE.sub("", _AFTER.sub("", word.lower()), count=1)
-        plain = core.isalpha() and not _TRIPLE.search(core)
+        core = word if word.isalpha() and word.islower() else _BEFORE.sub("", _AFTER.sub("", word.lower()), count=1)
+        doubled = _DOUBLE.search(core)
+        plain = core.isalpha() and not (doubled and _TRIPLE.search(core))
         disguised = not plain and any(c.isalpha() for c in core)
-        found = frozenset().union(*map(self.of_word, self.restorer.restore(core) if disguised else [core]))
-        if self.wanted is not None:
-            if plain and _DOUBLE.search(core) and self.may_hide(core):
-                found = found.union(*map(self.of_word, self.restorer.restore(core)))
-            found = frozenset(f for f in found if f in self.wanted)
-        self[word] = found
-        return found
+        found = set().union(*map(self.of_word, self.restorer.restore(core))) if disguised else self.of_word(core)
+        if self.wanted is not None and plain and doubled and self.may_hide(core):
+            found.update(*map(self.of_word, self.restorer.restore(core)))
+        self[word] = frozenset(found) if found else _NOTHING
+        return self[word]
 
     def of_groups(self, run: str) -> set[int]:
         """Features of words that short groups of letters make up together, if the language model joins them too."""
@@ -178,10 +182,8 @@ class Features(dict):
         if len(self) + len(self.joined) > KEPT:
             self.clear()
             self.joined.clear()
-        text, found = text or "", set()
-        for word in set(text.split()):
-            if own := self[word]:
-                found |= own
+        text = text or ""
+        found = set().union(*map(self.__getitem__, set(text.split())))
         for run in _SPACED_OUT.findall(text):
             for word in ["".join(run.split()), *self.restorer.restore(" ".join(run.lower().split()))]:
                 found |= self[word]
