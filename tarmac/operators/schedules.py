@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tarmac.functions.text import trim_key
 from tarmac.operators.cleaning import is_header
-from tarmac.operators.landing import flight_date, utc_date
+from tarmac.operators.landing import date_of, flight_date, utc_date
 from tarmac.operators.reports import truncated_mean
 
 #: Minutes from which a flight counts as late.
 LATE_FROM = 15
 DAY = 24 * 60
+#: Stands for the time of a flight without a recorded delay: no connection is reached from it, nor, negative, to it.
+NEVER = 1 << 61
 
 
 def whole(name: str) -> Column:
@@ -21,7 +27,11 @@ def whole(name: str) -> Column:
 
 def clock_minutes(name: str) -> Column:
     """Minutes after midnight of a clock time ``hhmm`` from 0 to 2400; null if the field holds none."""
-    time = whole(name)
+    return minutes_of(whole(name))
+
+
+def minutes_of(time: Column) -> Column:
+    """``clock_minutes`` of a time given as an integer."""
     return F.when(time.between(0, 2400) & (time % 100 < 60), F.floor(time / 100) * 60 + time % 100).cast("int")
 
 
@@ -64,34 +74,100 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
             .drop("rotation"))
 
 
+def counts_from(values: np.ndarray, first: np.ndarray, last: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each k, how many of ``values[first[k]:last[k]]`` are at least ``least[k]``.
+
+    The values are dealt out by each bit of their ranks, zeros first, and the ranges move along; no range is looked through.
+    """
+    ranked = np.unique(values)
+    ranks, least = np.searchsorted(ranked, values), np.searchsorted(ranked, least)
+    found = np.zeros(len(first), np.int64)
+    for bit in reversed(range(len(ranked).bit_length())):
+        ones, high = (ranks >> bit & 1) == 1, (least >> bit & 1) == 1
+        before = np.append(0, np.cumsum(ones))
+        ones_first, ones_last, zeros = before[first], before[last], len(ranks) - before[-1]
+        found += np.where(high, 0, ones_last - ones_first)
+        first = np.where(high, zeros + ones_first, first - ones_first)
+        last = np.where(high, zeros + ones_last, last - ones_last)
+        ranks = np.concatenate([ranks[~ones], ranks[ones]])
+    return found + last - first
+
+
+def connection_counts(events: pa.Table, shortest: int, longest: int) -> pa.Table:
+    """``(airline, airport, connections, made)`` for each group of ``events``; a group begins where ``opens`` is set."""
+    opens, leaves, due, really = (events.column(c).to_numpy() for c in ("opens", "leaves", "due", "really"))
+    other = events.column("other").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    group = np.cumsum(opens)
+    span = due.max() - due.min() + longest + 1
+
+    def met(key: np.ndarray) -> np.ndarray:
+        """Per arrival: departures of the same key in time by the timetable, and those of them really reached."""
+        place = key * span + due - due.min()
+        order = np.flatnonzero(leaves)[np.argsort(place[leaves])]
+        first = np.searchsorted(place[order], place[~leaves] + shortest)
+        last = np.searchsorted(place[order], place[~leaves] + longest, side="right")
+        return np.stack([last - first, counts_from(really[order], first, last, really[~leaves] + shortest)])
+
+    counts = np.zeros((2, len(due)), np.int64)
+    counts[:, ~leaves] = met(group) - met(group * (other.max() + 1) + other)  # without those that lead back
+    starts = np.flatnonzero(opens)
+    connections, made = np.add.reduceat(counts, starts, axis=1)
+    return events.select(["airline", "airport"]).take(pa.array(starts)).append_column(
+        "connections", pa.array(connections)).append_column("made", pa.array(made))
+
+
 def timed_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
     """Per airline and airport: scheduled connections from ``shortest`` to ``longest`` minutes, and how many are missed.
 
     A connection is missed if delays leave less than ``shortest`` minutes, or if either flight has no delay recorded, as
     cancelled ones.  It never leads back to where the first flight came from.  Repeated rows count once.
 
-    Arrivals meet departures by airline, airport and stretch of ``longest`` minutes; an arrival looks at two stretches at
-    most.  So a busy airport is dealt out over its hours, and no two flights far apart are ever compared.
+    Arrivals meet departures by airline, airport and day; an arrival late in the day looks at the next one too.  There
+    connections are counted from sorted times, never listed, so a timetable twice as dense takes only about twice the time.
     """
-    leaves, lands = clock_minutes("crs_dep_time"), clock_minutes("crs_arr_time")
-    day = F.unix_date(flight_date()).cast("long") * DAY
-    legs = (flights.select(
-        trim_key("airline").alias("airline"), trim_key("origin").alias("origin"), trim_key("destination").alias("destination"),
-        (day + leaves).alias("leaves"), (day + lands + F.when(lands < leaves, DAY).otherwise(0)).alias("lands"),
-        whole("arr_delay").alias("arrival"), whole("dep_delay").alias("departure"), *row_marks(flights))
-        .where("airline != '' AND origin != '' AND destination != '' AND leaves IS NOT NULL AND lands IS NOT NULL")
-        .distinct())
-    stretch = F.floor(F.col("leaves") / longest)
-    seen = F.sequence(F.floor((F.col("lands") + shortest) / longest), F.floor((F.col("lands") + longest) / longest))
-    arriving = legs.select("airline", F.col("destination").alias("airport"), F.col("origin").alias("came_from"), "lands",
-                           "arrival", F.explode(seen).alias("stretch"))
-    leaving = legs.select("airline", F.col("origin").alias("airport"), "destination", "leaves", "departure", stretch.alias("stretch"))
-    between = F.col("leaves") - F.col("lands")
-    made = between - F.col("arrival") + F.col("departure") >= shortest
-    return (arriving.join(leaving, ["airline", "airport", "stretch"])
-            .where(between.between(shortest, longest) & (F.col("destination") != F.col("came_from")))
-            .groupBy("airline", "airport").agg(F.count("*").alias("connections"),
-                                               F.count_if(~F.coalesce(made, F.lit(False))).alias("missed"))
+    # The generator keeps the fields parsed once for each row.
+    parsed = flights.select(F.explode(F.array(F.struct(
+        *(trim_key(c).alias(c) for c in ("airline", "origin", "destination")),
+        *(whole(c).alias(c) for c in ("year", "month", "day_of_month", "crs_dep_time", "crs_arr_time", "arr_delay", "dep_delay")),
+        *row_marks(flights)))).alias("row")).select("row.*").where("airline != '' AND origin != '' AND destination != ''").distinct()
+    day = F.unix_date(date_of(F.col("year"), F.col("month"), F.col("day_of_month"))).cast("long") * DAY
+    leaves, lands = minutes_of(F.col("crs_dep_time")), minutes_of(F.col("crs_arr_time"))
+    legs = parsed.select(
+        "airline", "origin", "destination", (day + leaves).alias("leaves"),
+        (day + lands + F.when(lands < leaves, DAY).otherwise(0)).alias("lands"), "arr_delay", "dep_delay")
+
+    def event(day: Column, is_departure: bool, airport: str, other: str, time: str, delay: str) -> Column:
+        due, never = F.col(time) - day * DAY, -NEVER if is_departure else NEVER
+        return F.struct(F.col(airport).alias("airport"), day.alias("day"), F.lit(is_departure).alias("leaves"), due.alias("due"),
+                        F.coalesce(due + F.col(delay), F.lit(never)).alias("really"), F.col(other).alias("other"))
+
+    days = F.sequence(F.floor((F.col("lands") + shortest) / DAY), F.floor((F.col("lands") + longest) / DAY))
+    # Flights without a date or time have no list of events, so none of them comes up.
+    events = legs.select("airline", F.explode(F.when(F.col("leaves").isNotNull(), F.concat(
+        F.array(event(F.floor(F.col("leaves") / DAY), True, "origin", "destination", "leaves", "dep_delay")),
+        F.transform(days, lambda d: event(d, False, "destination", "origin", "lands", "arr_delay"))))).alias("event"))
+    group = Window.partitionBy("airline", "airport", "day").orderBy("leaves")
+    in_groups = events.select("airline", "event.*").select(
+        (F.row_number().over(group) == 1).alias("opens"), "airline", "airport", "leaves", "due", "really", "other")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            starts = np.flatnonzero(batch.column("opens").to_numpy(zero_copy_only=False))
+            if len(starts):
+                # The last group of a batch may go on in the next one.
+                whole_groups = pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+                if len(whole_groups):
+                    yield from connection_counts(whole_groups, shortest, longest).to_batches()
+                held, batch = [], batch.slice(starts[-1])
+            held.append(batch)
+        if held:
+            yield from connection_counts(pa.Table.from_batches(held), shortest, longest).to_batches()
+
+    return (in_groups.mapInArrow(counted, "airline string, airport string, connections long, made long")
+            .groupBy("airline", "airport").agg(F.sum("connections").alias("connections"), F.sum("made").alias("made"))
+            .where("connections > 0")
+            .select("airline", "airport", "connections", (F.col("connections") - F.col("made")).alias("missed"))
             .withColumn("missed_rate", F.col("missed") / F.col("connections")))
 
 
