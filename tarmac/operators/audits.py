@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.functions import composite_delay, departure_measure
 from tarmac.operators.cleaning import has_fields, is_cancelled, is_header
@@ -47,32 +47,20 @@ def cancellation_audit(flights: DataFrame) -> DataFrame:
             .orderBy("airline"))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's fields, each led by its length, so that only equal rows share it; null and empty differ."""
+    fields = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def repeated_record_audit(flights: DataFrame) -> DataFrame:
     """Per airline: rows, distinct rows (all 29 fields equal, null equal to null) and extra copies.
 
-    Grouping on all 29 fields would shuffle every row whole.  Instead each row is reduced to
-    a fingerprint (two independent 64-bit hashes of all fields) and rows are first counted
-    per (airline, fingerprint), shuffling only the fingerprints (with map-side partial
-    counts, so a hot group of copies collapses inside each task).  A fingerprint seen once
-    is one distinct row for certain, since equal rows hash alike; only rows whose
-    fingerprint repeats (the copies, plus any hash collision) are then grouped exactly on
-    all fields.  The result is exact.
+    Rows are counted by airline and digest, so that no row is shuffled whole, however many are copies.  A hot group of
+    copies collapses inside each task.
     """
-    cols = [F.col(c) for c in FLIGHT_FIELDS]
-    fp = flights.select("*", F.xxhash64(*cols).alias("_h1"),
-                        F.xxhash64(F.lit("tarmac"), *cols).alias("_h2"))
-    per_print = fp.groupBy("airline", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
-    singles = (per_print.groupBy("airline")
-               .agg(F.sum("n").alias("total_rows"),
-                    F.count(F.when(F.col("n") == 1, 1)).alias("single_rows")))
-    repeated = per_print.filter(F.col("n") > 1).select("_h1", "_h2")
-    exact = (fp.join(repeated, ["_h1", "_h2"], "left_semi")
-             .groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("airline").agg(F.count(F.lit(1)).alias("repeated_distinct")))
-    return (singles.join(exact, singles["airline"].eqNullSafe(exact["airline"]), "left")
-            .select(singles["airline"], F.col("total_rows").cast("bigint").alias("total_rows"),
-                    (F.col("single_rows") + F.coalesce(F.col("repeated_distinct"), F.lit(0)))
-                    .cast("bigint").alias("distinct_rows"))
+    return (flights.groupBy("airline", row_digest(FLIGHT_FIELDS).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("airline").agg(F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("extra_copies", F.col("total_rows") - F.col("distinct_rows"))
             .orderBy("airline"))
 

@@ -1,6 +1,9 @@
 """Audits and named results, worked out by hand for the small invented flight file."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame, functions as F
 
 from tarmac.operators import audits, joins
 from tarmac.sources.flights import read_flights
@@ -40,6 +43,18 @@ def test_repeated_records_count_once_as_distinct(flights):
     assert (got["XA"], got["XB"], got["XC"]) == ((4, 4, 0), (4, 2, 2), (3, 3, 0))
 
 
+def test_repeated_records_are_found_without_shuffling_whole_rows(flights):
+    """Null and empty fields differ, as do fields with the same text parted elsewhere."""
+    row = flights.where("airline = 'XB'").limit(1)
+    changes = [{"origin": None}, {"origin": ""}, {"origin": "AB", "destination": "C"}, {"origin": "A", "destination": "BC"}]
+    rows_of_one = reduce(DataFrame.unionByName, [row.withColumns({k: F.lit(v).cast("string") for k, v in c.items()})
+                                                 for c in [*changes, changes[0]]])
+    found = audits.repeated_record_audit(rows_of_one)
+    assert rows(found) == [("XB", 5, 4, 1)]
+    plan = audits.repeated_record_audit(flights)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_results_keep_rows_whose_codes_are_unknown(spark):
     airports = spark.createDataFrame([("AAA", " First", "City", None, "Land")], "code string, airport string, city string,"
                                      " state string, country string")
